@@ -10,7 +10,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedmart.operators import quality as quality_ops
+from feedmart.operators import signals as signal_ops
+from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import mart as mart_plans
 from feedmart.session import configure, fresh_path
 from feedmart.sources.tables import read_table
@@ -60,3 +64,120 @@ def dimension_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     _, cities, products, customers = _mart_inputs(spark, tables_dir)
     return mart_plans.dimension_key_check(cities, products, customers)
+
+
+# ---------------------------------------------------------------- signals and checks
+
+
+def rate_signal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 when the newest distinct RUB and EUR rates both lie above their all-time means."""
+    configure(spark)
+    return signal_ops.rate_signal(read_table(spark, tables_dir, "currency_data"))
+
+
+def rate_signal_per_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """1 when each watched currency's newest rate lies above its all-time mean."""
+    configure(spark)
+    return signal_ops.rate_signal_per_currency(read_table(spark, tables_dir, "currency_data"))
+
+
+def rate_signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-currency signal as of every date."""
+    configure(spark)
+    return signal_ops.rate_signal_history(read_table(spark, tables_dir, "currency_data"))
+
+
+def currency_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule violations of the stored rate table."""
+    configure(spark)
+    return quality_ops.currency_violations(read_table(spark, tables_dir, "currency_data"))
+
+
+# ---------------------------------------------------------------- landed payloads
+
+
+def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "rate_payloads")
+
+
+def _forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "forecast_payloads")
+
+
+def latest_complete_run(spark: SparkSession, tables_dir: str) -> int:
+    """The newest load run (by first fetch) whose rate and forecast payloads all survive the discard rules.
+
+    Falls back to the newest run when none does. One small aggregate per feed.
+    """
+    rate_runs = ingest_plans.rate_payload_audit(_rates(spark, tables_dir)).groupBy("run_id").agg(
+        F.bool_and("run_usable").alias("rates_ok"))
+    fc = _forecasts(spark, tables_dir)
+    fc_runs = ingest_plans.forecast_payload_audit(fc).groupBy("run_id").agg(F.bool_and("run_usable").alias("fc_ok"))
+    first_fetch = fc.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    runs = rate_runs.join(fc_runs, "run_id", "full").join(first_fetch, "run_id", "left")
+    best = runs.orderBy(
+        (F.coalesce("rates_ok", F.lit(False)) & F.coalesce("fc_ok", F.lit(False))).desc(),
+        F.col("first_fetch").desc_nulls_last(), F.col("run_id").desc(),
+    ).select("run_id").first()
+    if best is None:
+        raise ValueError("no landed load runs")
+    return int(best["run_id"])
+
+
+def rates_flatten_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.rates_flatten_all(_rates(spark, tables_dir))
+
+
+def forecasts_flatten_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.forecasts_flatten_all(_forecasts(spark, tables_dir))
+
+
+def rate_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.rate_payload_audit(_rates(spark, tables_dir))
+
+
+def forecast_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.forecast_payload_audit(_forecasts(spark, tables_dir))
+
+
+def rates_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.rates_ingest_all_runs(_rates(spark, tables_dir))
+
+
+def forecast_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.forecast_ingest_all_runs(_forecasts(spark, tables_dir))
+
+
+def rates_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's rates (by default the newest complete run), sorted by date."""
+    configure(spark)
+    run = run_id if run_id is not None else latest_complete_run(spark, tables_dir)
+    return ingest_plans.rates_ingest(_rates(spark, tables_dir), run)
+
+
+def forecast_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """One run's forecasts (by default the newest complete run), sorted by city."""
+    configure(spark)
+    run = run_id if run_id is not None else latest_complete_run(spark, tables_dir)
+    return ingest_plans.forecast_ingest(_forecasts(spark, tables_dir), run)
+
+
+def rate_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.rate_window_coverage(_rates(spark, tables_dir))
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.forecast_coverage(_forecasts(spark, tables_dir))
+
+
+def weather_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return ingest_plans.weather_constraint_check(_forecasts(spark, tables_dir))
