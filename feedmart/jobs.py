@@ -12,11 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.operators import keys as key_ops
 from feedmart.operators import quality as quality_ops
 from feedmart.operators import signals as signal_ops
+from feedmart.plans import files as file_plans
 from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import mart as mart_plans
 from feedmart.session import configure, fresh_path
+from feedmart.sources import files as file_sources
 from feedmart.sources.tables import read_table
 
 # Default parameters of the scheduled jobs.
@@ -181,3 +184,87 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return ingest_plans.weather_constraint_check(_forecasts(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- landed files and city lists
+
+# Names appended by the list-editing job when none are given (a number is
+# included to show that non-strings are skipped).
+DEFAULT_ADDED_NAMES = ("Lisbon", "Tokyo", 7, "Lisbon")
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_files")
+
+
+def read_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return file_sources.read_csv_files(_files(spark, tables_dir))
+
+
+def read_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return file_sources.read_json_files(_files(spark, tables_dir))
+
+
+def read_yaml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return file_sources.read_yaml_files(_files(spark, tables_dir))
+
+
+def first_stored_list(spark: SparkSession, tables_dir: str, with_repeat: bool = False) -> tuple[int, str | None]:
+    """The lowest file_id holding a readable city list (optionally one with a repeated name) and that name."""
+    items = file_sources.list_items(_files(spark, tables_dir)).where(F.col("kind") == "string")
+    if with_repeat:
+        counts = items.groupBy("file_id", "value").count().where(F.col("count") > 1)
+        row = counts.orderBy("file_id", "value").first()
+    else:
+        row = items.orderBy("file_id", "item_no").first()
+    if row is None:
+        raise ValueError("no readable stored city list")
+    return int(row["file_id"]), row["value"]
+
+
+def forecast_requests(spark: SparkSession, tables_dir: str, file_id: int | None = None, days: int = 2) -> DataFrame:
+    """Forecast requests built from a stored city list (by default the first one)."""
+    configure(spark)
+    f = file_id if file_id is not None else first_stored_list(spark, tables_dir)[0]
+    return key_ops.forecast_requests(_files(spark, tables_dir), f, days)
+
+
+def add_keys(spark: SparkSession, tables_dir: str, file_id: int | None = None,
+             names=DEFAULT_ADDED_NAMES) -> DataFrame:
+    """A stored city list with names appended."""
+    configure(spark)
+    f = file_id if file_id is not None else first_stored_list(spark, tables_dir)[0]
+    return key_ops.add_keys(spark, _files(spark, tables_dir), f, names)
+
+
+def remove_keys(spark: SparkSession, tables_dir: str, file_id: int | None = None, names=None) -> DataFrame:
+    """A stored city list with names removed (by default one occurrence of a repeated name)."""
+    configure(spark)
+    if file_id is None or names is None:
+        f, repeated = first_stored_list(spark, tables_dir, with_repeat=True)
+        file_id = f if file_id is None else file_id
+        names = [repeated] if names is None else names
+    return key_ops.remove_keys(spark, _files(spark, tables_dir), file_id, names)
+
+
+def write_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flattened forecast rows exported as CSV and read back."""
+    configure(spark)
+    rows = ingest_plans.forecasts_flatten_all(_forecasts(spark, tables_dir))
+    return file_plans.write_csv_export(spark, rows, fresh_path(spark, "forecast-csv"))
+
+
+def write_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All flattened forecast rows exported as JSON lines and read back."""
+    configure(spark)
+    rows = ingest_plans.forecasts_flatten_all(_forecasts(spark, tables_dir))
+    return file_plans.write_json_export(spark, rows, fresh_path(spark, "forecast-json"))
+
+
+def write_yaml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable stored city list rewritten as YAML and read back."""
+    configure(spark)
+    return file_plans.write_yaml_export(spark, _files(spark, tables_dir), fresh_path(spark, "city-lists"))
