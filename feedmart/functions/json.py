@@ -19,7 +19,8 @@ def parse_json_object(text: Column) -> Column:
 
     Parsing stops after the first value, so text after the closing brace (or
     a leading array, scalar or truncated object) is rejected by looking at
-    the trimmed ends as well.
+    the trimmed ends as well. A non-NULL result is always an object, so
+    callers need no (whole-document) type check.
     """
     trimmed = F.trim(text)
     return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.call_function("try_parse_json", text))

@@ -268,3 +268,9 @@ def write_yaml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every readable stored city list rewritten as YAML and read back."""
     configure(spark)
     return file_plans.write_yaml_export(spark, _files(spark, tables_dir), fresh_path(spark, "city-lists"))
+
+
+def rate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and currency, how often the landed rate was fetched and revised."""
+    configure(spark)
+    return ingest_plans.rate_revisions(_rates(spark, tables_dir))

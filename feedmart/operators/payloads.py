@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.json import as_type, is_number, is_object, member, parse_json_object, present
+from feedmart.functions.json import as_type, is_number, member, parse_json_object, present
 from feedmart.functions.time import cast_date, minute_timestamp
 
 WATCHED_CURRENCIES = ("RUB", "EUR")
@@ -22,9 +22,9 @@ RATE_BAD_STATUSES = ("no_response", "not_json", "missing_pair", "bad_rate")
 # ---------------------------------------------------------------- rates
 
 
-def rate_status(body: Column, currencies: Sequence[str] = WATCHED_CURRENCIES) -> Column:
-    """Classify a rate response: no_response, not_json, no_quotes, missing_pair, bad_rate or ok."""
-    v = parse_json_object(body)
+def rate_status(body: Column, v: Column, currencies: Sequence[str] = WATCHED_CURRENCIES) -> Column:
+    """Classify a rate response (``v`` is its parsed body): no_response, not_json, no_quotes, missing_pair,
+    bad_rate or ok."""
     quotes = member(v, "$.quotes")
     pairs = [member(v, f"$.quotes.USD{c}") for c in currencies]
     rates = [member(v, f"$.quotes.USD{c}.start_rate") for c in currencies]
@@ -36,7 +36,7 @@ def rate_status(body: Column, currencies: Sequence[str] = WATCHED_CURRENCIES) ->
         any_bad_rate = any_bad_rate | ~F.coalesce(is_number(r), F.lit(False))
     return (
         F.when(body.isNull(), "no_response")
-        .when(v.isNull() | ~is_object(v), "not_json")
+        .when(v.isNull(), "not_json")
         .when(~F.coalesce(present(quotes), F.lit(False)), "no_quotes")
         .when(any_missing_pair, "missing_pair")
         .when(any_bad_rate, "bad_rate")
@@ -45,22 +45,41 @@ def rate_status(body: Column, currencies: Sequence[str] = WATCHED_CURRENCIES) ->
 
 
 def parse_rates(payloads: DataFrame, currencies: Sequence[str] = WATCHED_CURRENCIES) -> DataFrame:
-    """One compact row per landed rate row: ids, dates, status and the quoted rates (for 'ok' ones)."""
-    v = parse_json_object(F.col("body"))
+    """One compact row per landed rate row: ids, dates, status and the quoted rates (for 'ok' ones).
+
+    The body is parsed once, in its own projection, and every field is read
+    from the parsed value.
+    """
+    parsed = payloads.select("payload_id", "run_id", "requested_date", "fetched_at", "body",
+                             parse_json_object(F.col("body")).alias("v"))
+    v = F.col("v")
     quoted = F.array(*[
         F.struct(F.lit(c).alias("currency"), as_type(v, f"$.quotes.USD{c}.start_rate", "double").alias("rate"))
         for c in currencies
     ])
-    return payloads.select(
+    return parsed.select(
         "payload_id", "run_id", "requested_date", "fetched_at",
-        rate_status(F.col("body"), currencies).alias("status"),
+        rate_status(F.col("body"), v, currencies).alias("status"),
         quoted.alias("quotes"),
     )
 
 
 def distinct_payloads(parsed: DataFrame) -> DataFrame:
-    """One row per payload_id (repeated deliveries are identical copies)."""
-    return parsed.dropDuplicates(["payload_id"])
+    """One row per payload_id.
+
+    Repeated deliveries are identical copies, so their parsed rows are equal
+    and a hash-based distinct on the compact row removes them (map-side first).
+    """
+    return parsed.distinct()
+
+
+def usable_only(values: str) -> Column:
+    """The array column ``values`` for 'ok' payloads, NULL otherwise, so exploding it keeps usable rows only.
+
+    Used instead of a filter on ``status``: a filter would be pushed below the
+    projection that parses the body and re-evaluate the parse inside it.
+    """
+    return F.when(F.col("status") == "ok", F.col(values))
 
 
 def with_run_usable(rows: DataFrame, bad: Column) -> DataFrame:
@@ -82,9 +101,8 @@ def rate_audit(parsed: DataFrame) -> DataFrame:
 
 def rate_rows(parsed: DataFrame) -> DataFrame:
     """One row per usable payload and currency, whatever the rest of its run holds."""
-    usable = parsed.where(F.col("status") == "ok")
     return (
-        usable.select("payload_id", "run_id", "requested_date", "fetched_at", F.explode("quotes").alias("q"))
+        parsed.select("payload_id", "run_id", "requested_date", "fetched_at", F.explode(usable_only("quotes")).alias("q"))
         .select("payload_id", "run_id", F.col("requested_date").alias("currency_date"),
                 F.col("q.currency").alias("currency"), F.col("q.rate").alias("rate_to_USD"), "fetched_at")
         .dropDuplicates(["payload_id", "currency"])
@@ -95,8 +113,8 @@ def rate_rows_of_usable_runs(parsed: DataFrame) -> DataFrame:
     """Rate rows of runs holding no bad payload, tagged with their run (the whole-run discard rule)."""
     once = distinct_payloads(parsed)
     flagged = with_run_usable(once, F.col("status").isin(list(RATE_BAD_STATUSES)))
-    good = flagged.where(F.col("run_usable") & (F.col("status") == "ok"))
-    return good.select("run_id", "requested_date", F.explode("quotes").alias("q")).select(
+    quotes = F.when(F.col("run_usable"), usable_only("quotes"))
+    return flagged.select("run_id", "requested_date", F.explode(quotes).alias("q")).select(
         "run_id", F.col("requested_date").alias("date"), F.col("q.currency").alias("currency"),
         F.col("q.rate").alias("rate_to_USD"))
 
@@ -138,11 +156,10 @@ FORECAST_ENTRY = (
 )
 
 
-def forecast_status(body: Column, days: Column) -> Column:
-    """Classify a forecast response: no_response, not_json, api_error, missing_field, short_forecast or ok."""
-    v = parse_json_object(body)
+def forecast_status(body: Column, v: Column, entries: Column, days: Column) -> Column:
+    """Classify a forecast response (``v`` its parsed body, ``entries`` its forecast days):
+    no_response, not_json, api_error, missing_field, short_forecast or ok."""
     location = member(v, "$.location")
-    entries = as_type(v, "$.forecast.forecastday", "array<variant>")
     first_n = F.slice(F.coalesce(entries, F.array().cast("array<variant>")), 1, F.greatest(days, F.lit(1)))
 
     def lacks(e: Column) -> Column:
@@ -162,7 +179,7 @@ def forecast_status(body: Column, days: Column) -> Column:
     )
     return (
         F.when(body.isNull(), "no_response")
-        .when(v.isNull() | ~is_object(v), "not_json")
+        .when(v.isNull(), "not_json")
         .when(member(v, "$.error").isNotNull() | ~F.coalesce(present(location), F.lit(False)), "api_error")
         .when(missing, "missing_field")
         .when(F.size(entries) < days, "short_forecast")
@@ -171,9 +188,15 @@ def forecast_status(body: Column, days: Column) -> Column:
 
 
 def parse_forecasts(payloads: DataFrame) -> DataFrame:
-    """One compact row per landed forecast row: ids, status, location fields and its first N entries."""
-    v = parse_json_object(F.col("body"))
-    entries = as_type(v, "$.forecast.forecastday", "array<variant>")
+    """One compact row per landed forecast row: ids, status, location fields and its first N entries.
+
+    The body is parsed once, in its own projection; later projections read
+    fields from the parsed value.
+    """
+    ids = ["payload_id", "run_id", "request_city", "days_requested", "fetched_at"]
+    parsed = payloads.select(*ids, "body", parse_json_object(F.col("body")).alias("v")).select(
+        *ids, "body", "v", as_type(F.col("v"), "$.forecast.forecastday", "array<variant>").alias("days"))
+    v, entries = F.col("v"), F.col("days")
     first_n = F.slice(F.coalesce(entries, F.array().cast("array<variant>")), 1,
                       F.greatest(F.col("days_requested"), F.lit(1)))
     entry = F.transform(first_n, lambda e: F.struct(
@@ -182,9 +205,9 @@ def parse_forecasts(payloads: DataFrame) -> DataFrame:
         as_type(e, "$.day.maxwind_kph", "double").alias("wind_speed_kph"),
         as_type(e, "$.day.condition.text", "string").alias("condition"),
     ))
-    return payloads.select(
-        "payload_id", "run_id", "request_city", "days_requested", "fetched_at",
-        forecast_status(F.col("body"), F.col("days_requested")).alias("status"),
+    return parsed.select(
+        *ids,
+        forecast_status(F.col("body"), v, entries, F.col("days_requested")).alias("status"),
         as_type(v, "$.location.name", "string").alias("city"),
         as_type(v, "$.location.country", "string").alias("country"),
         minute_timestamp(as_type(v, "$.location.localtime", "string")).alias("local_time"),
@@ -216,10 +239,9 @@ def forecast_audit(parsed: DataFrame) -> DataFrame:
 
 def forecast_rows(parsed: DataFrame) -> DataFrame:
     """One row per usable payload and requested forecast day (day_offset 0..N-1)."""
-    usable = distinct_payloads(parsed.where(F.col("status") == "ok"))
-    exploded = usable.select(
+    exploded = distinct_payloads(parsed).select(
         "payload_id", "run_id", "request_city", "city", "country", "local_time", "current_temp_c",
-        F.posexplode("entries").alias("day_offset", "e"),
+        F.posexplode(usable_only("entries")).alias("day_offset", "e"),
     )
     return exploded.select("payload_id", "run_id", "request_city", F.col("day_offset").cast("int"),
                            *_entry_columns(F.col("e")))

@@ -134,3 +134,35 @@ SELECT g.run_id, g.request_date,
        CASE r WHEN 3 THEN 'usable' WHEN 2 THEN 'bad' WHEN 1 THEN 'skipped' ELSE 'missing' END AS status
 FROM grid g LEFT JOIN best b ON b.run_id = g.run_id AND b.requested_date = g.request_date
 """
+
+
+def rate_revisions(rate_payloads: DataFrame) -> DataFrame:
+    """Per day and currency: how often its rate was fetched, how many values it took, first and latest.
+
+    Every load refetches its whole 31-day window, so a day's rate is fetched
+    many times and the service sometimes revises it. One grouped aggregate
+    over the flattened rows (partial aggregation map-side); first and latest
+    follow fetch time, then payload_id.
+    """
+    rows = rates_flatten_all(rate_payloads)
+    order = F.struct("fetched_at", "payload_id")
+    return rows.groupBy("currency_date", "currency").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.countDistinct("rate_to_USD").alias("distinct_rates"),
+        F.min_by("rate_to_USD", order).alias("first_rate"),
+        F.max_by("rate_to_USD", order).alias("latest_rate"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("latest_fetched_at"),
+    ).select("currency_date", "currency", "fetches", "distinct_rates", "first_rate", "latest_rate",
+             "first_fetched_at", "latest_fetched_at", (F.col("distinct_rates") > 1).alias("revised"))
+
+
+# Reference SQL (DuckDB) for the per-day rate revision summary.
+RATE_REVISIONS_SQL = "WITH flat AS (" + RATES_FLATTEN_ALL_SQL + """)
+SELECT currency_date, currency, COUNT(*) AS fetches, COUNT(DISTINCT rate_to_USD) AS distinct_rates,
+       arg_min(rate_to_USD, (fetched_at, payload_id)) AS first_rate,
+       arg_max(rate_to_USD, (fetched_at, payload_id)) AS latest_rate,
+       MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS latest_fetched_at,
+       COUNT(DISTINCT rate_to_USD) > 1 AS revised
+FROM flat GROUP BY currency_date, currency
+"""

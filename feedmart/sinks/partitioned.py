@@ -20,6 +20,16 @@ def _table_name(path: str) -> str:
     return "feedmart_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
 
+def balanced(rows: DataFrame, partition_col: str) -> DataFrame:
+    """Rows clustered by the table's partition column before a partitioned write.
+
+    The rebalance hint lets adaptive execution merge small shuffle partitions
+    and split a heavy date, so each date gets a few well-sized files rather
+    than one file per task and date.
+    """
+    return rows.hint("rebalance", partition_col)
+
+
 def ensure_partitioned_table(spark: SparkSession, path: str, ddl: str, partition_col: str) -> str:
     """Register the Parquet folder at ``path`` as a catalog table partitioned by ``partition_col``.
 
@@ -46,7 +56,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, ddl: str
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        rows.select(*columns).write.insertInto(name, overwrite=True)
+        balanced(rows.select(*columns), partition_col).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     data_fields = [f for f in spark.table(name).schema.fields if f.name != partition_col]
@@ -63,5 +73,5 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, ddl: str
 
 def overwrite_table(rows: DataFrame, path: str, partition_col: str) -> None:
     """Replace the whole table at ``path`` with ``rows``, partitioned by ``partition_col``."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (balanced(rows, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_col).parquet(path))

@@ -109,7 +109,8 @@ def test_rate_payload_queries_match_reference_sql(spark, data_root, tables):
     for df, sql in ((ingest.rate_payload_audit(rp), ingest.RATE_PAYLOAD_AUDIT_SQL),
                     (ingest.rates_flatten_all(rp), ingest.RATES_FLATTEN_ALL_SQL),
                     (ingest.rates_ingest_all_runs(rp), ingest.RATES_INGEST_ALL_RUNS_SQL),
-                    (ingest.rate_window_coverage(rp), ingest.RATE_WINDOW_COVERAGE_SQL)):
+                    (ingest.rate_window_coverage(rp), ingest.RATE_WINDOW_COVERAGE_SQL),
+                    (ingest.rate_revisions(rp), ingest.RATE_REVISIONS_SQL)):
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
 
 
