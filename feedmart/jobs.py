@@ -91,9 +91,11 @@ def rate_signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def currency_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule violations of the stored rate table."""
+    """Rule violations of the stored rate table; offending rows are set aside in a quarantine folder."""
     configure(spark)
-    return quality_ops.currency_violations(read_table(spark, tables_dir, "currency_data"))
+    rates = read_table(spark, tables_dir, "currency_data")
+    quality_ops.quarantine_currency_rows(rates, fresh_path(spark, "quarantine"))
+    return quality_ops.currency_violations(rates)
 
 
 # ---------------------------------------------------------------- landed payloads
@@ -149,26 +151,26 @@ def forecast_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rates_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return ingest_plans.rates_ingest_all_runs(_rates(spark, tables_dir))
+    return ingest_plans.rates_ingest_all_runs(_rates(spark, tables_dir), spark, fresh_path(spark, "quarantine"))
 
 
 def forecast_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return ingest_plans.forecast_ingest_all_runs(_forecasts(spark, tables_dir))
+    return ingest_plans.forecast_ingest_all_runs(_forecasts(spark, tables_dir), spark, fresh_path(spark, "quarantine"))
 
 
 def rates_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """One run's rates (by default the newest complete run), sorted by date."""
     configure(spark)
     run = run_id if run_id is not None else latest_complete_run(spark, tables_dir)
-    return ingest_plans.rates_ingest(_rates(spark, tables_dir), run)
+    return ingest_plans.rates_ingest(_rates(spark, tables_dir), run, spark, fresh_path(spark, "quarantine"))
 
 
 def forecast_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
     """One run's forecasts (by default the newest complete run), sorted by city."""
     configure(spark)
     run = run_id if run_id is not None else latest_complete_run(spark, tables_dir)
-    return ingest_plans.forecast_ingest(_forecasts(spark, tables_dir), run)
+    return ingest_plans.forecast_ingest(_forecasts(spark, tables_dir), run, spark, fresh_path(spark, "quarantine"))
 
 
 def rate_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,8 +184,9 @@ def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule violations of every flattened forecast row; offending rows are set aside in a quarantine folder."""
     configure(spark)
-    return ingest_plans.weather_constraint_check(_forecasts(spark, tables_dir))
+    return ingest_plans.weather_constraint_check(_forecasts(spark, tables_dir), spark, fresh_path(spark, "quarantine"))
 
 
 # ---------------------------------------------------------------- landed files and city lists

@@ -55,7 +55,8 @@ def pre_aggregate(orders: DataFrame) -> DataFrame:
     return (
         orders.where(F.col("buy_time").isNotNull())
         .groupBy(buy_date().alias("buy_date"), "city_id", "product_id", "customer_id")
-        .agg(F.sum("amount").alias("amount_sum"), F.sum("costs").alias("costs_sum"))
+        .agg(F.sum("amount").alias("amount_sum"), F.sum("costs").alias("costs_sum"),
+             F.count(F.lit(1)).alias("lines"))
     )
 
 

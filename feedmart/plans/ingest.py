@@ -7,11 +7,11 @@ services again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import payloads as P
-from feedmart.operators.quality import weather_violations
+from feedmart.operators.quality import WEATHER_COLUMNS, flag_rows, quarantine, weather_violations
 
 
 def rates_flatten_all(rate_payloads: DataFrame) -> DataFrame:
@@ -32,29 +32,57 @@ def forecast_payload_audit(forecast_payloads: DataFrame) -> DataFrame:
     return P.forecast_audit(P.parse_forecasts(forecast_payloads))
 
 
-def rates_ingest_all_runs(rate_payloads: DataFrame) -> DataFrame:
-    """The one-run rate ingest applied to every run at once, each run tagged."""
-    return P.rate_rows_of_usable_runs(P.parse_rates(rate_payloads))
+def set_aside(spark: SparkSession, parsed: DataFrame, rejected, quarantine_path: str | None) -> DataFrame:
+    """With a quarantine folder: stage the parsed compact rows, write the rejected payloads with their
+    reason below the folder, and return the staged rows (so bodies are parsed once). Without one,
+    return ``parsed`` unchanged."""
+    if quarantine_path is None:
+        return parsed
+    parsed.write.mode("overwrite").parquet(quarantine_path + "/parsed")
+    staged = spark.read.parquet(quarantine_path + "/parsed")
+    rejected(staged).write.mode("overwrite").parquet(quarantine_path + "/rejected")
+    return staged
 
 
-def forecast_ingest_all_runs(forecast_payloads: DataFrame) -> DataFrame:
-    """The one-run forecast ingest applied to every run at once, each run tagged."""
-    return P.forecast_rows_of_usable_runs(P.parse_forecasts(forecast_payloads))
+def rates_ingest_all_runs(rate_payloads: DataFrame, spark: SparkSession | None = None,
+                          quarantine_path: str | None = None) -> DataFrame:
+    """The one-run rate ingest applied to every run at once, each run tagged.
+
+    With ``quarantine_path`` the bad payloads that discard their runs are set
+    aside there with their reason.
+    """
+    parsed = set_aside(spark, P.parse_rates(rate_payloads), P.rejected_rate_payloads, quarantine_path)
+    return P.rate_rows_of_usable_runs(parsed)
+
+
+def forecast_ingest_all_runs(forecast_payloads: DataFrame, spark: SparkSession | None = None,
+                             quarantine_path: str | None = None) -> DataFrame:
+    """The one-run forecast ingest applied to every run at once, each run tagged.
+
+    With ``quarantine_path`` the payloads that discard their runs are set
+    aside there with their reason.
+    """
+    parsed = set_aside(spark, P.parse_forecasts(forecast_payloads), P.rejected_forecast_payloads, quarantine_path)
+    return P.forecast_rows_of_usable_runs(parsed)
 
 
-def rates_ingest(rate_payloads: DataFrame, run_id: int) -> DataFrame:
+def rates_ingest(rate_payloads: DataFrame, run_id: int, spark: SparkSession | None = None,
+                 quarantine_path: str | None = None) -> DataFrame:
     """One run's daily RUB and EUR rates, sorted by date; empty when the run holds a bad payload.
 
     The run filter reaches the Parquet scan, so only that run's bodies are parsed.
     """
     one_run = rate_payloads.where(F.col("run_id") == F.lit(run_id))
-    return rates_ingest_all_runs(one_run).select("date", "currency", "rate_to_USD").orderBy("date", "currency")
+    rows = rates_ingest_all_runs(one_run, spark, quarantine_path)
+    return rows.select("date", "currency", "rate_to_USD").orderBy("date", "currency")
 
 
-def forecast_ingest(forecast_payloads: DataFrame, run_id: int) -> DataFrame:
+def forecast_ingest(forecast_payloads: DataFrame, run_id: int, spark: SparkSession | None = None,
+                    quarantine_path: str | None = None) -> DataFrame:
     """One run's forecasts, one row per watched city and forecast day, sorted by city."""
     one_run = forecast_payloads.where(F.col("run_id") == F.lit(run_id))
-    return forecast_ingest_all_runs(one_run).select(*P.FORECAST_ROW_COLUMNS).orderBy("city", "forecast_date")
+    rows = forecast_ingest_all_runs(one_run, spark, quarantine_path)
+    return rows.select(*P.FORECAST_ROW_COLUMNS).orderBy("city", "forecast_date")
 
 
 def rejected_rates(rate_payloads: DataFrame, run_id: int | None = None) -> DataFrame:
@@ -79,10 +107,21 @@ def forecast_coverage(forecast_payloads: DataFrame) -> DataFrame:
     return P.forecast_coverage(P.parse_forecasts(forecast_payloads))
 
 
-def weather_constraint_check(forecast_payloads: DataFrame) -> DataFrame:
-    """Rule violations of every flattened forecast row, before it would be appended."""
-    return weather_violations(forecasts_flatten_all(forecast_payloads)).select(
-        "payload_id", F.col("day_offset").cast("int"), "column_name", "rule")
+def weather_constraint_check(forecast_payloads: DataFrame, spark: SparkSession | None = None,
+                             quarantine_path: str | None = None) -> DataFrame:
+    """Rule violations of every flattened forecast row, before it would be appended.
+
+    With ``quarantine_path`` the flattened rows are staged once there and the
+    offending rows are written below it with the rules they break.
+    """
+    rows = forecasts_flatten_all(forecast_payloads)
+    if quarantine_path is not None:
+        rows.write.mode("overwrite").parquet(quarantine_path + "/rows")
+        rows = spark.read.parquet(quarantine_path + "/rows")
+        flagged = flag_rows(rows, WEATHER_COLUMNS, ["current_temp_c", "forecast_temp_c", "wind_speed_kph"],
+                            ["city", "country", "condition"])
+        quarantine(flagged, quarantine_path + "/rejected")
+    return weather_violations(rows).select("payload_id", F.col("day_offset").cast("int"), "column_name", "rule")
 
 
 # Reference SQL (DuckDB JSON functions, an independent parser) for the rate

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.mart import MART_COLUMNS, MART_DDL, buy_date, filter_days, orders_mart
+from feedmart.operators.mart import (MART_COLUMNS, MART_DDL, buy_date, filter_days, grouped_sums,
+                                     orders_mart, pre_aggregate, star_left_join)
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
 
@@ -66,18 +67,17 @@ def mart_fact_reconcile(orders: DataFrame, cities: DataFrame, products: DataFram
     """Per date: fact rows and totals beside the totals the mart reports.
 
     The sides differ exactly where a matched dimension id is held by several
-    rows, which multiplies that order's contribution to the mart.
+    rows, which multiplies that order's contribution to the mart. Both sides
+    come from one pre-aggregate of the facts (per date and key combination),
+    so the fact table is scanned and shuffled once.
     """
-    fact = (
-        orders.where(F.col("buy_time").isNotNull())
-        .groupBy(buy_date().alias("buy_date"))
-        .agg(
-            F.count(F.lit(1)).alias("fact_rows"),
-            F.sum("amount").cast("bigint").alias("fact_amount"),
-            F.sum("costs").cast("decimal(28,2)").alias("fact_costs"),
-        )
+    facts = pre_aggregate(orders.select("buy_time", "city_id", "product_id", "customer_id", "amount", "costs"))
+    fact = facts.groupBy("buy_date").agg(
+        F.sum("lines").cast("bigint").alias("fact_rows"),
+        F.sum("amount_sum").cast("bigint").alias("fact_amount"),
+        F.sum("costs_sum").cast("decimal(28,2)").alias("fact_costs"),
     )
-    mart = orders_mart(orders, cities, products, customers).groupBy("buy_date").agg(
+    mart = grouped_sums(star_left_join(facts, cities, products, customers)).groupBy("buy_date").agg(
         F.sum("total_amount").cast("bigint").alias("mart_amount"),
         F.sum("total_costs").cast("decimal(28,2)").alias("mart_costs"),
     )
