@@ -28,3 +28,8 @@ def days_before(day: Column, days: int | Column) -> Column:
 def midnight(day: Column) -> Column:
     """Midnight of a DATE as TIMESTAMP_NTZ."""
     return day.cast("timestamp_ntz")
+
+
+def stamp_load_time(rows, column: str = "loaded_at"):
+    """Add the load time as a zone-free timestamp in UTC (sessions run in UTC)."""
+    return rows.withColumn(column, F.current_timestamp().cast("timestamp_ntz"))

@@ -151,11 +151,6 @@ def rate_window_coverage(parsed: DataFrame, window_days: int = 31) -> DataFrame:
 # ---------------------------------------------------------------- forecasts
 
 
-FORECAST_ENTRY = (
-    "struct<forecast_date:date, forecast_temp_c:double, wind_speed_kph:double, condition:string>"
-)
-
-
 def forecast_status(body: Column, v: Column, entries: Column, days: Column) -> Column:
     """Classify a forecast response (``v`` its parsed body, ``entries`` its forecast days):
     no_response, not_json, api_error, missing_field, short_forecast or ok."""
