@@ -90,30 +90,38 @@ def orders_orphan_keys(orders: DataFrame, cities: DataFrame, products: DataFrame
                        customers: DataFrame) -> DataFrame:
     """Per date and foreign key: orders whose key is NULL or matches no dimension id.
 
-    Orders are first counted per date and key combination (one shuffle, with
-    map-side combining), then each key is checked against the distinct ids of
-    its dimension, so repeated dimension ids do not inflate the counts.
+    Orders are first counted per date and key combination (map-side
+    combining), each key is flagged against the distinct ids of its
+    dimension (so repeated ids do not inflate counts), and one aggregate per
+    date produces all three keys' counts, unpivoted into one row per key.
     """
     counted = (
         orders.where(F.col("buy_time").isNotNull())
         .groupBy(buy_date().alias("buy_date"), "city_id", "product_id", "customer_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    parts = []
-    for key_name, dim in (("city_id", cities), ("product_id", products), ("customer_id", customers)):
-        per_key = counted.groupBy("buy_date", key_name).agg(F.sum("n").alias("n"))
-        ids = dim.select(F.col("id").alias("dim_id")).where(F.col("dim_id").isNotNull()).distinct()
-        flagged = per_key.join(ids, per_key[key_name] == ids["dim_id"], "left")
-        parts.append(
-            flagged.groupBy("buy_date").agg(
-                F.sum("n").cast("bigint").alias("total_rows"),
-                F.coalesce(F.sum(F.when(F.col(key_name).isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
-                F.coalesce(
-                    F.sum(F.when(F.col(key_name).isNotNull() & F.col("dim_id").isNull(), F.col("n"))), F.lit(0)
-                ).cast("bigint").alias("unmatched_rows"),
-            ).select("buy_date", F.lit(key_name).alias("key_name"), "total_rows", "null_rows", "unmatched_rows")
-        )
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    keys = (("city_id", cities), ("product_id", products), ("customer_id", customers))
+    flagged = counted
+    for key_name, dim in keys:
+        ids = dim.select(F.col("id").alias(f"{key_name}_known")).where(F.col(f"{key_name}_known").isNotNull()).distinct()
+        flagged = flagged.join(ids, flagged[key_name] == ids[f"{key_name}_known"], "left")
+
+    def count_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    sums = [F.sum("n").cast("bigint").alias("total_rows")]
+    for key_name, _ in keys:
+        sums.append(count_where(F.col(key_name).isNull()).alias(f"{key_name}_null"))
+        sums.append(count_where(F.col(key_name).isNotNull() & F.col(f"{key_name}_known").isNull())
+                    .alias(f"{key_name}_unmatched"))
+    per_date = flagged.groupBy("buy_date").agg(*sums)
+    rows = F.array(*[
+        F.struct(F.lit(k).alias("key_name"), F.col(f"{k}_null").alias("null_rows"),
+                 F.col(f"{k}_unmatched").alias("unmatched_rows"))
+        for k, _ in keys
+    ])
+    return per_date.select("buy_date", "total_rows", F.explode(rows).alias("r")).select(
+        "buy_date", "r.key_name", "total_rows", "r.null_rows", "r.unmatched_rows")
 
 
 def dimension_key_check(cities: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
