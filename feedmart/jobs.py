@@ -277,3 +277,9 @@ def rate_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and currency, how often the landed rate was fetched and revised."""
     configure(spark)
     return ingest_plans.rate_revisions(_rates(spark, tables_dir))
+
+
+def forecast_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest usable forecast per responding city and forecast date."""
+    configure(spark)
+    return ingest_plans.forecast_latest(_forecasts(spark, tables_dir))

@@ -205,3 +205,33 @@ SELECT currency_date, currency, COUNT(*) AS fetches, COUNT(DISTINCT rate_to_USD)
        COUNT(DISTINCT rate_to_USD) > 1 AS revised
 FROM flat GROUP BY currency_date, currency
 """
+
+
+def forecast_latest(forecast_payloads: DataFrame) -> DataFrame:
+    """Per responding city and forecast date: the newest forecast among all usable landed payloads.
+
+    A city's day is forecast again by every later run, so the newest fetch
+    (then the highest payload_id) gives the current view; the first fetch
+    shows how far the forecast moved. One grouped aggregate with map-side
+    partial aggregation; a heavily watched city is combined before the shuffle.
+    """
+    parsed = P.distinct_payloads(P.parse_forecasts(forecast_payloads))
+    rows = parsed.select(
+        "payload_id", "fetched_at", "city", "country",
+        F.explode(P.usable_only("entries")).alias("e"),
+    )
+    order = F.struct("fetched_at", "payload_id")
+    values = F.struct("country", F.col("e.forecast_temp_c").alias("temp"),
+                      F.col("e.wind_speed_kph").alias("wind"), F.col("e.condition").alias("condition"))
+    latest = rows.groupBy("city", F.col("e.forecast_date").alias("forecast_date")).agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.max("fetched_at").alias("latest_fetched_at"),
+        F.max_by(values, order).alias("last"),
+        F.min_by(F.col("e.forecast_temp_c"), order).alias("first_forecast_temp_c"),
+    )
+    return latest.select(
+        "city", "forecast_date", "fetches", "latest_fetched_at",
+        F.col("last.country").alias("country"), F.col("last.temp").alias("forecast_temp_c"),
+        F.col("last.wind").alias("wind_speed_kph"), F.col("last.condition").alias("condition"),
+        "first_forecast_temp_c",
+    )

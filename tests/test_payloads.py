@@ -125,3 +125,31 @@ def test_weather_check_lengths(spark):
     df = fc_frame(spark, [("A", 1, forecast_body(long_name, 1)), ("B", 1, forecast_body("y" * 50, 1))])
     got = [tuple(r) for r in ingest.weather_constraint_check(df).collect()]
     assert got == [(1, 0, "city", "too_long")]
+
+
+def test_forecast_latest_matches_brute_force(spark, odd):
+    import json
+
+    import pandas as pd
+
+    fp = spark.read.parquet(f"{odd}/forecast_payloads.parquet")
+    got = {(r.city, r.forecast_date): (r.fetches, r.forecast_temp_c, r.condition, r.first_forecast_temp_c)
+           for r in ingest.forecast_latest(fp).collect()}
+    usable = {r.payload_id for r in ingest.forecast_payload_audit(fp).collect() if r.status == "ok"}
+    seen, rows = set(), []
+    for r in fp.toPandas().itertuples():
+        if r.payload_id not in usable or r.payload_id in seen:
+            continue
+        seen.add(r.payload_id)
+        body = json.loads(r.body)
+        for e in body["forecast"]["forecastday"][: r.days_requested]:
+            rows.append((body["location"]["name"], dt.date.fromisoformat(e["date"]), r.fetched_at, r.payload_id,
+                         e["day"].get("maxtemp_c"), e["day"]["condition"].get("text")))
+    frame = pd.DataFrame(rows, columns=["city", "day", "fetched", "pid", "temp", "cond"])
+    expected = {}
+    for (city, day), g in frame.groupby(["city", "day"], dropna=False):
+        g = g.sort_values(["fetched", "pid"])
+        first, last = g.iloc[0], g.iloc[-1]
+        expected[(city, day)] = (len(g), last.temp if pd.notna(last.temp) else None, last.cond,
+                                 first.temp if pd.notna(first.temp) else None)
+    assert got == expected
