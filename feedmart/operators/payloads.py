@@ -87,7 +87,10 @@ def with_run_usable(rows: DataFrame, bad: Column) -> DataFrame:
 
     The per-run flag is a grouped aggregate (one row per run); adaptive
     execution broadcasts it back when small and splits a hot run otherwise.
+    Both sides carry the same (always true) ``run_id`` filter, so their plans
+    are identical below the shuffle and Spark reuses it: bodies are parsed once.
     """
+    rows = rows.where(F.col("run_id").isNotNull())
     runs = rows.groupBy("run_id").agg((F.sum(bad.cast("int")) == 0).alias("run_usable"))
     return rows.join(runs, "run_id", "left")
 
