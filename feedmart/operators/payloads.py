@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import as_type, is_number, member, parse_json_object, present
@@ -245,15 +245,45 @@ def forecast_rows(parsed: DataFrame) -> DataFrame:
                            *_entry_columns(F.col("e")))
 
 
-def ranked_forecast_payloads(parsed: DataFrame) -> DataFrame:
-    """Distinct payloads numbered 0, 1, ... per run and request city by fetch time, then payload_id.
+def first_payloads(parsed: DataFrame, depth: int) -> DataFrame:
+    """``(payload_id, k)`` for the first ``depth`` distinct payloads of each run and request city.
 
-    The k-th payload of a city supplies its forecast day k. Numbering uses a
-    window per (run, city); each such group holds the few requests of one load.
+    Payloads are ordered by fetch time, then payload_id. Step k takes, per
+    (run, city), the smallest order key above step k-1's pick: a grouped
+    minimum with map-side partial aggregation over four narrow columns (the
+    body is never read), so even a run and city holding a large share of all
+    rows is combined before any shuffle instead of being sorted in one task.
+    """
+    keys = parsed.select("run_id", "request_city", F.struct("fetched_at", "payload_id").alias("o")).distinct()
+    picks, last = [], None
+    for k in range(depth):
+        rest = keys if last is None else keys.join(last, ["run_id", "request_city"]).where(
+            F.col("o") > F.col("after")).drop("after")
+        last = rest.groupBy("run_id", "request_city").agg(F.min("o").alias("after"))
+        picks.append(last.select(F.col("after.payload_id").alias("payload_id"), F.lit(k).alias("k")))
+    out = picks[0]
+    for more in picks[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def request_depth(parsed: DataFrame) -> int:
+    """The largest number of forecast days any payload asks for (a one-column aggregate)."""
+    row = parsed.agg(F.max("days_requested").alias("n")).first()
+    return int(row["n"]) if row and row["n"] is not None else 0
+
+
+def ranked_forecast_payloads(parsed: DataFrame, depth: int | None = None) -> DataFrame:
+    """Distinct payloads with ``k``: 0, 1, ... for the first ``depth`` payloads of each run and request city.
+
+    The k-th payload of a city supplies its forecast day k; payloads beyond
+    ``depth`` (the largest days_requested by default) get no ``k``.
     """
     once = distinct_payloads(parsed)
-    w = Window.partitionBy("run_id", "request_city").orderBy("fetched_at", "payload_id")
-    return once.withColumn("k", (F.row_number().over(w) - 1).cast("int"))
+    depth = request_depth(parsed) if depth is None else depth
+    if depth <= 0:
+        return once.withColumn("k", F.lit(None).cast("int"))
+    return once.join(first_payloads(parsed, depth), "payload_id", "left").withColumn("k", F.col("k").cast("int"))
 
 
 def forecast_rows_of_usable_runs(parsed: DataFrame) -> DataFrame:
