@@ -48,10 +48,13 @@ def state_rows(state: DataFrame) -> DataFrame:
 def stream_rate_signal(spark: SparkSession, landing_dir: str, state_path: str, checkpoint_dir: str,
                        on_signal: Callable[[int, list], None] | None = None,
                        currencies: Sequence[str] = WATCHED_CURRENCIES,
-                       max_files_per_trigger: int = 1) -> DataFrame:
+                       max_files_per_trigger: int = 1, fired_path: str | None = None) -> DataFrame:
     """Process every newly landed rate file, keep the per-currency state, call back when the signal is 1.
 
-    Returns the state table after all available input is processed.
+    ``on_signal(batch_id, state_rows)`` is called for each batch where every
+    watched currency passes; with ``fired_path`` each such batch id is also
+    appended there (a replayed batch may append its id again, so readers
+    take distinct ids). Returns the state table after all available input.
     """
     stream = (spark.readStream.schema(CURRENCY_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing_dir))
@@ -62,8 +65,11 @@ def stream_rate_signal(spark: SparkSession, landing_dir: str, state_path: str, c
         rows.write.mode("overwrite").parquet(state_path)
         current = spark.read.schema(STATE_DDL).parquet(state_path)
         passing = current.where(F.col("currency").isin(watched) & (F.col("passes") == 1)).count()
-        if passing == len(watched) and on_signal is not None:
-            on_signal(batch_id, current.collect())
+        if passing == len(watched):
+            if fired_path is not None:
+                spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(fired_path)
+            if on_signal is not None:
+                on_signal(batch_id, current.collect())
 
     query = (currency_state(stream).writeStream.outputMode("complete")
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
