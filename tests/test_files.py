@@ -18,6 +18,7 @@ def feed(spark, items):
 
 
 def test_split_csv_rules():
+    # Made-up file contents, including deliberately broken ones.
     text = '\ufeffcity,condition,temp\r\n"Rain, ""heavy""",  x ,\r\n\r\nA,"",1\r\n"multi\nline",b\r\n'
     header, records = split_csv(text)
     assert header == ["city", "condition", "temp"]
@@ -37,6 +38,7 @@ def test_read_csv_files_sets_aside_bad_files(spark):
 
 
 def test_read_json_files(spark):
+    # Made-up documents; the last one is deliberately truncated.
     df = feed(spark, [("json", '["Lisbon", 1999, true, null, {"a": 1.5, "b": null, "c": [1]}]'),
                       ("json", '{"city": "Tokyo"}'), ("json", "null"), ("json", ""), ("json", '["trunc"')])
     got = sorted((r.file_id, r.item_no, r.value, r.fields) for r in files.read_json_files(df).collect())

@@ -18,6 +18,7 @@ def rate_frame(spark, bodies, run_of=lambda i: 1):
     return spark.createDataFrame(rows, RATE_DDL)
 
 
+# Response bodies below, good and broken, are made up for the tests.
 GOOD = '{"quotes":{"USDRUB":{"start_rate":96.0},"USDEUR":{"start_rate":0.9},"USDUSD":{"start_rate":1}}}'
 
 
