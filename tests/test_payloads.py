@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import duck, normalize
 from feedmart.operators import payloads as P
@@ -154,3 +155,22 @@ def test_forecast_latest_matches_brute_force(spark, odd):
         expected[(city, day)] = (len(g), last.temp if pd.notna(last.temp) else None, last.cond,
                                  first.temp if pd.notna(first.temp) else None)
     assert got == expected
+
+
+def test_first_payloads_ranks_a_crowded_city(spark):
+    bodies = [("A", 2, forecast_body("A", 2))] * 6 + [("B", 2, forecast_body("B", 2))]
+    df = fc_frame(spark, bodies)
+    # Reverse the fetch order of city A so ranks do not follow payload_id.
+    df = df.withColumn("fetched_at", F.when(F.col("request_city") == "A",
+                                            F.lit(T0) - F.expr("make_interval(0, 0, 0, 0, 0, 0, payload_id)"))
+                       .otherwise(F.col("fetched_at")))
+    ranks = {r.payload_id: r.k for r in P.first_payloads(P.parse_forecasts(df), 3).collect()}
+    assert ranks == {6: 0, 5: 1, 4: 2, 7: 0}
+
+
+def test_forecast_parse_stays_in_the_jvm_and_out_of_filters(spark, sf001):
+    fp = spark.read.parquet(f"{sf001}/forecast_payloads.parquet")
+    plan = ingest.forecasts_flatten_all(fp)._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert not any("parseJson" in line for line in filters)
