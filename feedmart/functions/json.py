@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|INTEGER|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
+def strip_space(text: Column) -> Column:
+    """Text without leading and trailing whitespace (spaces, tabs, line breaks), as JSON allows."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_json_object(text: Column) -> Column:
     """The text as a VARIANT when it is exactly one complete JSON object, else NULL.
 
@@ -22,13 +27,13 @@ def parse_json_object(text: Column) -> Column:
     the trimmed ends as well. A non-NULL result is always an object, so
     callers need no (whole-document) type check.
     """
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.call_function("try_parse_json", text))
 
 
 def parse_json_document(text: Column) -> Column:
     """The text as a VARIANT when it is one valid JSON document of any type, else NULL."""
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     v = F.call_function("try_parse_json", text)
     ends_ok = (trimmed.startswith("{") & trimmed.endswith("}")) | (trimmed.startswith("[") & trimmed.endswith("]")) | \
         ~(trimmed.startswith("{") | trimmed.startswith("["))
