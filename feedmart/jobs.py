@@ -283,3 +283,9 @@ def forecast_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest usable forecast per responding city and forecast date."""
     configure(spark)
     return ingest_plans.forecast_latest(_forecasts(spark, tables_dir))
+
+
+def stored_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored day and currency, how often the rate was stored and its latest value."""
+    configure(spark)
+    return signal_ops.stored_rate_daily(read_table(spark, tables_dir, "currency_data"))
