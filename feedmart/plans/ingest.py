@@ -235,3 +235,59 @@ def forecast_latest(forecast_payloads: DataFrame) -> DataFrame:
         F.col("last.wind").alias("wind_speed_kph"), F.col("last.condition").alias("condition"),
         "first_forecast_temp_c",
     )
+
+
+# Reference SQL (DuckDB JSON functions) for the forecast payload classification and flattening.
+FORECAST_STATUS_SQL = """
+WITH p AS (SELECT DISTINCT payload_id, run_id, request_city, days_requested, fetched_at, body FROM forecast_payloads),
+c AS (
+  SELECT *, CASE
+    WHEN body IS NULL THEN 'no_response'
+    WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'not_json'
+    WHEN json_extract(body, '$.error') IS NOT NULL OR json_extract(body, '$.location') IS NULL
+      OR json_type(body, '$.location') = 'NULL' THEN 'api_error'
+    WHEN json_extract(body, '$.location.name') IS NULL OR json_extract(body, '$.location.country') IS NULL
+      OR json_extract(body, '$.location.localtime') IS NULL
+      OR json_extract(body, '$.current') IS NULL OR json_type(body, '$.current') = 'NULL'
+      OR coalesce(json_type(body, '$.forecast.forecastday'), 'NULL') <> 'ARRAY'
+      OR list_bool_or(list_transform(range(CAST(least(days_requested, json_array_length(body, '$.forecast.forecastday')) AS BIGINT)),
+           lambda k: json_extract(body, '$.forecast.forecastday[' || k || '].date') IS NULL
+             OR coalesce(json_type(body, '$.forecast.forecastday[' || k || '].day'), 'NULL') = 'NULL'
+             OR coalesce(json_type(body, '$.forecast.forecastday[' || k || '].day.condition'), 'NULL') = 'NULL'))
+      THEN 'missing_field'
+    WHEN json_array_length(body, '$.forecast.forecastday') < days_requested THEN 'short_forecast'
+    ELSE 'ok' END AS status
+  FROM p)
+"""
+
+FORECAST_PAYLOAD_AUDIT_SQL = FORECAST_STATUS_SQL + """
+SELECT payload_id, run_id, request_city, status, bool_and(status = 'ok') OVER (PARTITION BY run_id) AS run_usable FROM c
+"""
+
+FORECASTS_FLATTEN_ALL_SQL = FORECAST_STATUS_SQL + """
+, e AS (SELECT c.*, unnest(range(CAST(days_requested AS BIGINT))) AS k FROM c WHERE status = 'ok')
+SELECT payload_id, run_id, request_city, CAST(k AS INTEGER) AS day_offset,
+  json_extract_string(body, '$.location.name') AS city, json_extract_string(body, '$.location.country') AS country,
+  strptime(json_extract_string(body, '$.location.localtime'), '%Y-%m-%d %-H:%M') AS local_time,
+  TRY_CAST(json_extract(body, '$.current.temp_c') AS DOUBLE) AS current_temp_c,
+  TRY_CAST(json_extract_string(body, '$.forecast.forecastday[' || k || '].date') AS DATE) AS forecast_date,
+  TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxtemp_c') AS DOUBLE) AS forecast_temp_c,
+  TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxwind_kph') AS DOUBLE) AS wind_speed_kph,
+  json_extract_string(body, '$.forecast.forecastday[' || k || '].day.condition.text') AS condition
+FROM e
+"""
+
+WEATHER_CONSTRAINT_CHECK_SQL = "WITH f AS (" + FORECASTS_FLATTEN_ALL_SQL + """)
+SELECT DISTINCT payload_id, day_offset, column_name, rule FROM (
+  SELECT payload_id, day_offset, unnest(['city', 'country', 'local_time', 'current_temp_c', 'forecast_date',
+         'forecast_temp_c', 'wind_speed_kph', 'condition']) AS column_name,
+         unnest([city IS NULL, country IS NULL, local_time IS NULL, current_temp_c IS NULL, forecast_date IS NULL,
+                 forecast_temp_c IS NULL, wind_speed_kph IS NULL, condition IS NULL]) AS hit, 'null' AS rule FROM f
+  UNION ALL
+  SELECT payload_id, day_offset, unnest(['current_temp_c', 'forecast_temp_c', 'wind_speed_kph']),
+         unnest([isnan(current_temp_c), isnan(forecast_temp_c), isnan(wind_speed_kph)]), 'nan' FROM f
+  UNION ALL
+  SELECT payload_id, day_offset, unnest(['city', 'country', 'condition']),
+         unnest([length(city) > 50, length(country) > 50, length(condition) > 50]), 'too_long' FROM f)
+WHERE hit
+"""

@@ -174,3 +174,14 @@ def test_forecast_parse_stays_in_the_jvm_and_out_of_filters(spark, sf001):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert not any("parseJson" in line for line in filters)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_forecast_queries_match_reference_sql(spark, data_root, tables):
+    d = f"{data_root}/{tables}"
+    con = duck(d, ["forecast_payloads"])
+    fp = spark.read.parquet(f"{d}/forecast_payloads.parquet")
+    for df, sql in ((ingest.forecast_payload_audit(fp), ingest.FORECAST_PAYLOAD_AUDIT_SQL),
+                    (ingest.forecasts_flatten_all(fp), ingest.FORECASTS_FLATTEN_ALL_SQL),
+                    (ingest.weather_constraint_check(fp), ingest.WEATHER_CONSTRAINT_CHECK_SQL)):
+        assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
