@@ -291,3 +291,28 @@ SELECT DISTINCT payload_id, day_offset, column_name, rule FROM (
          unnest([length(city) > 50, length(country) > 50, length(condition) > 50]), 'too_long' FROM f)
 WHERE hit
 """
+
+FORECAST_RANKED_SQL = FORECAST_STATUS_SQL + """
+, r AS (SELECT c.*, row_number() OVER (PARTITION BY run_id, request_city ORDER BY fetched_at, payload_id) - 1 AS k,
+               bool_and(status = 'ok') OVER (PARTITION BY run_id) AS run_ok FROM c)
+"""
+
+FORECAST_INGEST_ALL_RUNS_SQL = FORECAST_RANKED_SQL + """
+SELECT run_id,
+  json_extract_string(body, '$.location.name') AS city, json_extract_string(body, '$.location.country') AS country,
+  strptime(json_extract_string(body, '$.location.localtime'), '%Y-%m-%d %-H:%M') AS local_time,
+  TRY_CAST(json_extract(body, '$.current.temp_c') AS DOUBLE) AS current_temp_c,
+  TRY_CAST(json_extract_string(body, '$.forecast.forecastday[' || k || '].date') AS DATE) AS forecast_date,
+  TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxtemp_c') AS DOUBLE) AS forecast_temp_c,
+  TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxwind_kph') AS DOUBLE) AS wind_speed_kph,
+  json_extract_string(body, '$.forecast.forecastday[' || k || '].day.condition.text') AS condition
+FROM r WHERE run_ok AND k < days_requested
+"""
+
+FORECAST_COVERAGE_SQL = FORECAST_RANKED_SQL + """
+, runs AS (SELECT run_id, MAX(days_requested) AS n FROM c GROUP BY run_id),
+grid AS (SELECT DISTINCT c.run_id, c.request_city, unnest(range(CAST(runs.n AS BIGINT))) AS k
+         FROM c JOIN runs USING (run_id))
+SELECT g.run_id, g.request_city, CAST(g.k AS INTEGER) AS day_offset, coalesce(r.status, 'missing') AS status
+FROM grid g LEFT JOIN r ON r.run_id = g.run_id AND r.request_city = g.request_city AND r.k = g.k
+"""

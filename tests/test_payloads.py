@@ -183,5 +183,7 @@ def test_forecast_queries_match_reference_sql(spark, data_root, tables):
     fp = spark.read.parquet(f"{d}/forecast_payloads.parquet")
     for df, sql in ((ingest.forecast_payload_audit(fp), ingest.FORECAST_PAYLOAD_AUDIT_SQL),
                     (ingest.forecasts_flatten_all(fp), ingest.FORECASTS_FLATTEN_ALL_SQL),
-                    (ingest.weather_constraint_check(fp), ingest.WEATHER_CONSTRAINT_CHECK_SQL)):
+                    (ingest.weather_constraint_check(fp), ingest.WEATHER_CONSTRAINT_CHECK_SQL),
+                    (ingest.forecast_ingest_all_runs(fp), ingest.FORECAST_INGEST_ALL_RUNS_SQL),
+                    (ingest.forecast_coverage(fp), ingest.FORECAST_COVERAGE_SQL)):
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
