@@ -199,8 +199,8 @@ def rate_revisions(rate_payloads: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB) for the per-day rate revision summary.
 RATE_REVISIONS_SQL = "WITH flat AS (" + RATES_FLATTEN_ALL_SQL + """)
 SELECT currency_date, currency, COUNT(*) AS fetches, COUNT(DISTINCT rate_to_USD) AS distinct_rates,
-       arg_min(rate_to_USD, (fetched_at, payload_id)) AS first_rate,
-       arg_max(rate_to_USD, (fetched_at, payload_id)) AS latest_rate,
+       arg_min_null(rate_to_USD, (fetched_at, payload_id)) AS first_rate,
+       arg_max_null(rate_to_USD, (fetched_at, payload_id)) AS latest_rate,
        MIN(fetched_at) AS first_fetched_at, MAX(fetched_at) AS latest_fetched_at,
        COUNT(DISTINCT rate_to_USD) > 1 AS revised
 FROM flat GROUP BY currency_date, currency
@@ -316,3 +316,20 @@ grid AS (SELECT DISTINCT c.run_id, c.request_city, unnest(range(CAST(runs.n AS B
 SELECT g.run_id, g.request_city, CAST(g.k AS INTEGER) AS day_offset, coalesce(r.status, 'missing') AS status
 FROM grid g LEFT JOIN r ON r.run_id = g.run_id AND r.request_city = g.request_city AND r.k = g.k
 """
+
+FORECAST_LATEST_SQL = FORECAST_STATUS_SQL + """
+, e AS (SELECT c.*, unnest(range(CAST(days_requested AS BIGINT))) AS k FROM c WHERE status = 'ok'),
+f AS (
+  SELECT payload_id, fetched_at, json_extract_string(body, '$.location.name') AS city,
+    json_extract_string(body, '$.location.country') AS country,
+    TRY_CAST(json_extract_string(body, '$.forecast.forecastday[' || k || '].date') AS DATE) AS forecast_date,
+    TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxtemp_c') AS DOUBLE) AS temp,
+    TRY_CAST(json_extract(body, '$.forecast.forecastday[' || k || '].day.maxwind_kph') AS DOUBLE) AS wind,
+    json_extract_string(body, '$.forecast.forecastday[' || k || '].day.condition.text') AS condition
+  FROM e)
+SELECT city, forecast_date, COUNT(*) AS fetches, MAX(fetched_at) AS latest_fetched_at,
+  arg_max_null(country, (fetched_at, payload_id)) AS country, arg_max_null(temp, (fetched_at, payload_id)) AS forecast_temp_c,
+  arg_max_null(wind, (fetched_at, payload_id)) AS wind_speed_kph, arg_max_null(condition, (fetched_at, payload_id)) AS condition,
+  arg_min_null(temp, (fetched_at, payload_id)) AS first_forecast_temp_c
+FROM f GROUP BY city, forecast_date
+"""

@@ -185,5 +185,6 @@ def test_forecast_queries_match_reference_sql(spark, data_root, tables):
                     (ingest.forecasts_flatten_all(fp), ingest.FORECASTS_FLATTEN_ALL_SQL),
                     (ingest.weather_constraint_check(fp), ingest.WEATHER_CONSTRAINT_CHECK_SQL),
                     (ingest.forecast_ingest_all_runs(fp), ingest.FORECAST_INGEST_ALL_RUNS_SQL),
-                    (ingest.forecast_coverage(fp), ingest.FORECAST_COVERAGE_SQL)):
+                    (ingest.forecast_coverage(fp), ingest.FORECAST_COVERAGE_SQL),
+                    (ingest.forecast_latest(fp), ingest.FORECAST_LATEST_SQL)):
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
