@@ -17,6 +17,7 @@ from feedmart.operators import quality as quality_ops
 from feedmart.operators import signals as signal_ops
 from feedmart.plans import files as file_plans
 from feedmart.plans import ingest as ingest_plans
+from feedmart.plans import loads as load_plans
 from feedmart.plans import mart as mart_plans
 from feedmart.session import configure, fresh_path
 from feedmart.sources import files as file_sources
@@ -289,3 +290,32 @@ def stored_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stored day and currency, how often the rate was stored and its latest value."""
     configure(spark)
     return signal_ops.stored_rate_daily(read_table(spark, tables_dir, "currency_data"))
+
+
+# ---------------------------------------------------------------- loads into the folder's own tables
+
+
+def load_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
+    """Load one run (by default the newest complete one) into the folder's currency_data and weather_data.
+
+    Appends to ``<tables_dir>/currency_data.parquet`` and
+    ``<tables_dir>/weather_data.parquet`` (created if absent); rejected rows
+    go to a quarantine folder below the shared folder.
+    """
+    configure(spark)
+    run = run_id if run_id is not None else latest_complete_run(spark, tables_dir)
+    return load_plans.load_feeds(spark, _rates(spark, tables_dir), _forecasts(spark, tables_dir), run,
+                                 f"{tables_dir}/currency_data.parquet", f"{tables_dir}/weather_data.parquet",
+                                 fresh_path(spark, "quarantine"))
+
+
+def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay every landed run in schedule order into the folder's currency_data and weather_data.
+
+    The replay's plan and staged rows live below the shared folder; rerunning
+    with the same state folder resumes, but each call here starts a new one.
+    """
+    configure(spark)
+    return load_plans.load_feeds_replay(spark, _rates(spark, tables_dir), _forecasts(spark, tables_dir),
+                                        f"{tables_dir}/currency_data.parquet", f"{tables_dir}/weather_data.parquet",
+                                        fresh_path(spark, "replay"))

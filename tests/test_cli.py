@@ -22,3 +22,15 @@ def test_run_writes_output(spark, sf001):
     out = fresh_path(spark, "cli")
     main(["orders_mart_day", sf001, "--day", "2024-11-29", "--output", out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_load_run_appends_into_a_folder_copy(spark, sf001):
+    from feedmart import jobs
+    from feedmart.session import fresh_path
+
+    folder = fresh_path(spark, "tables")
+    for name in ("currency_data", "rate_payloads", "forecast_payloads"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    before = spark.read.parquet(f"{folder}/currency_data.parquet").count()
+    got = {r.table_name: r.rows_appended for r in jobs.load_run(spark, folder).collect()}
+    assert spark.read.parquet(f"{folder}/currency_data.parquet").count() == before + got["currency_data"]
