@@ -79,10 +79,10 @@ def rates_ingest(rate_payloads: DataFrame, run_id: int, spark: SparkSession | No
 
 def forecast_ingest(forecast_payloads: DataFrame, run_id: int, spark: SparkSession | None = None,
                     quarantine_path: str | None = None) -> DataFrame:
-    """One run's forecasts, one row per watched city and forecast day, sorted by city."""
+    """One run's forecasts, one row per watched city and forecast day, sorted by city (NULL names last)."""
     one_run = forecast_payloads.where(F.col("run_id") == F.lit(run_id))
     rows = forecast_ingest_all_runs(one_run, spark, quarantine_path)
-    return rows.select(*P.FORECAST_ROW_COLUMNS).orderBy("city", "forecast_date")
+    return rows.select(*P.FORECAST_ROW_COLUMNS).orderBy(F.col("city").asc_nulls_last(), F.col("forecast_date").asc_nulls_last())
 
 
 def rejected_rates(rate_payloads: DataFrame, run_id: int | None = None) -> DataFrame:
