@@ -32,7 +32,12 @@ def ship_package(spark: SparkSession) -> None:
     The package folder is zipped on the driver and handed to ``addPyFile``,
     which distributes it to every executor.
     """
-    app = spark.sparkContext.applicationId
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions ship code with addArtifacts instead.
+        return
+    app = sc.applicationId
     if app in _SHIPPED_APPS:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
@@ -43,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(archive)
+    sc.addPyFile(archive)
     _SHIPPED_APPS.add(app)
 
 
@@ -81,15 +86,19 @@ def shared_dir(spark: SparkSession) -> str:
     and recorded in the session so later calls agree.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if not configured and sc is not None:
+        configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="feedmart-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
     return configured
 
 
