@@ -27,25 +27,39 @@ RESPONSE_FIELDS = [
 ]
 
 
+TRANSIENT_STATUSES = (429, 502, 503, 504)
+
+
 def http_transport(base_url: str, key_param: str | None = None, key: str | None = None,
-                   timeout: float = 10.0) -> Transport:
-    """A transport that GETs ``base_url + '?' + query`` for each request's ``query`` column."""
+                   timeout: float = 10.0, retries: int = 2, backoff: float = 1.0) -> Transport:
+    """A transport that GETs ``base_url + '?' + query`` for each request's ``query`` column.
+
+    Transient answers (429 and 5xx gateway errors) and connection errors are
+    retried up to ``retries`` times with growing pauses; the last answer is
+    landed as it is.
+    """
     def send(batch: pd.DataFrame) -> pd.DataFrame:
+        import time
+
         import requests
 
         statuses, bodies, errors = [], [], []
         with requests.Session() as session:
             for query in batch["query"]:
                 url = f"{base_url}?{query}" + (f"&{key_param}={key}" if key_param and key else "")
-                try:
-                    resp = session.get(url, timeout=timeout)
-                    statuses.append(resp.status_code)
-                    bodies.append(resp.text)
-                    errors.append(None)
-                except requests.RequestException as exc:
-                    statuses.append(None)
-                    bodies.append(None)
-                    errors.append(type(exc).__name__)
+                for attempt in range(retries + 1):
+                    try:
+                        resp = session.get(url, timeout=timeout)
+                        status, body, error = resp.status_code, resp.text, None
+                    except requests.RequestException as exc:
+                        status, body, error = None, None, type(exc).__name__
+                    if status not in TRANSIENT_STATUSES and error is None:
+                        break
+                    if attempt < retries:
+                        time.sleep(backoff * (attempt + 1))
+                statuses.append(status)
+                bodies.append(body)
+                errors.append(error)
         return pd.DataFrame({"http_status": statuses, "body": bodies, "error": errors})
     return send
 
