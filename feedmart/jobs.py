@@ -131,31 +131,37 @@ def latest_complete_run(spark: SparkSession, tables_dir: str) -> int:
 
 
 def rates_flatten_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable landed rate response as one row per payload and currency."""
     configure(spark)
     return ingest_plans.rates_flatten_all(_rates(spark, tables_dir))
 
 
 def forecasts_flatten_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable landed forecast response as one row per payload and forecast day."""
     configure(spark)
     return ingest_plans.forecasts_flatten_all(_forecasts(spark, tables_dir))
 
 
 def rate_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every landed rate response and whether its run survives."""
     configure(spark)
     return ingest_plans.rate_payload_audit(_rates(spark, tables_dir))
 
 
 def forecast_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status of every landed forecast response and whether its run survives."""
     configure(spark)
     return ingest_plans.forecast_payload_audit(_forecasts(spark, tables_dir))
 
 
 def rates_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's rates under the whole-run discard rule; bad payloads are quarantined."""
     configure(spark)
     return ingest_plans.rates_ingest_all_runs(_rates(spark, tables_dir), spark, fresh_path(spark, "quarantine"))
 
 
 def forecast_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run's forecasts under the whole-run discard rule; bad payloads are quarantined."""
     configure(spark)
     return ingest_plans.forecast_ingest_all_runs(_forecasts(spark, tables_dir), spark, fresh_path(spark, "quarantine"))
 
@@ -175,11 +181,13 @@ def forecast_ingest(spark: SparkSession, tables_dir: str, run_id: int | None = N
 
 
 def rate_window_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and day of its 31-day window: usable, bad, skipped or missing."""
     configure(spark)
     return ingest_plans.rate_window_coverage(_rates(spark, tables_dir))
 
 
 def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, request city and day offset: the deciding payload's status or missing."""
     configure(spark)
     return ingest_plans.forecast_coverage(_forecasts(spark, tables_dir))
 
@@ -202,16 +210,19 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV files as one row per record and column."""
     configure(spark)
     return file_sources.read_csv_files(_files(spark, tables_dir))
 
 
 def read_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed JSON files as one row per item."""
     configure(spark)
     return file_sources.read_json_files(_files(spark, tables_dir))
 
 
 def read_yaml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed YAML files as one row per list item with its YAML type."""
     configure(spark)
     return file_sources.read_yaml_files(_files(spark, tables_dir))
 
