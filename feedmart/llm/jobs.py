@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import line_runs, mixing, packing, quality, similar
+from feedmart.llm import line_runs, mixing, neighbours, packing, quality, rules, similar, warc
 from feedmart.llm.tables import read_table
 
 #: Score from which a document counts as good.
@@ -56,3 +56,19 @@ def repeated_line_removal(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), ranks_file(), with_ids=False)
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    return rules.apply_rules(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from a web archive written of all pages."""
+    return warc.archive_pages(read_table(spark, folder, "pages")).drop("payload")
