@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import line_runs, mixing, neighbours, packing, quality, rules, similar, warc
+from feedmart.llm import line_runs, mixing, neighbours, packing, passages, quality, rules, similar, warc
 from feedmart.llm.tables import read_table
 
 #: Score from which a document counts as good.
@@ -72,3 +72,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it comes back from a web archive written of all pages."""
     return warc.archive_pages(read_table(spark, folder, "pages")).drop("payload")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(read_table(spark, folder, "documents"))
