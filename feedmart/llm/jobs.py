@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import line_runs, mixing, neighbours, packing, passages, quality, rules, similar, warc
+from feedmart.llm import language, line_runs, mixing, neighbours, packing, passages, quality, rules, similar, warc
 from feedmart.llm.tables import read_table
 
 #: Score from which a document counts as good.
@@ -77,3 +77,8 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(read_table(spark, folder, "documents"))
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a word count model and the attention model."""
+    return language.score_documents(read_table(spark, folder, "documents"), held_out(10, 0), ranks_file())

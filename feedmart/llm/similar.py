@@ -11,6 +11,8 @@ sets, one is shared by both. Only those H + 1 segments are indexed.
 * Which segments are indexed is decided by cost: the rarest first, by a
   fixed-size count of all shingles. Passages that many documents share are thus
   left out unless a document holds little else.
+* A pair is a candidate only if the keys that come before its first common one,
+  which must all differ, are no more than H.
 * Sets of up to eight shingles that are similar enough are equal or one
   deletion apart. They form one segment, indexed with its one-deletion
   neighbourhood.
@@ -31,6 +33,8 @@ from feedmart.llm.tables import counted, lists, map_batches, stored
 from feedmart.llm.words import _POWERS, hashed_rows, mix, shingles
 
 TINY = 8
+#: Sets up to this size have a segment for each shingle.
+SMALL = 255
 _SLOTS = 1 << 20
 
 
@@ -45,7 +49,7 @@ def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     """
     reach, out, low, band = size * 100 // percent, [], TINY + 1, 1
     while low <= reach:
-        high = 63 if band == 1 else 4 * low - 1
+        high = SMALL if band == 1 else 4 * low - 1
         if size <= high:
             share = 2 * high * (100 - percent) / (100 + percent)
             out.append((0 if band == 1 else int(1.35 * share) + 2, high, band))
@@ -53,15 +57,18 @@ def _bands(size: int, percent: int) -> list[tuple[int, int, int]]:
     return out
 
 
-def index_keys(unique: np.ndarray, costs: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set (sorted distinct fingerprints) is indexed; ``costs``: count per slot."""
-    size, keys = len(unique), []
-    if not size:
-        return unique
-    if size <= TINY:
+def index_keys(unique: np.ndarray, costs: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set (sorted distinct fingerprints) is indexed, and their places in its order.
+
+    ``costs``: count per slot. Places of keys that hold several shingles are
+    given as -1 - place: two such keys may differ in the same shingle.
+    """
+    size, keys, places = len(unique), [unique[:0]], [np.zeros(0, np.int32)]
+    if 0 < size <= TINY:
         total = unique.sum(dtype=np.uint64)
         keys.append(mix(np.append(total - unique, total)))
-    for segments, high, band in _bands(size, percent):
+        places.append(np.zeros(size + 1, np.int32))
+    for segments, high, band in _bands(size, percent) if size else ():
         cost = costs[_slot(unique)]
         sums = unique
         if segments:
@@ -76,7 +83,9 @@ def index_keys(unique: np.ndarray, costs: np.ndarray, percent: int) -> np.ndarra
         if len(sums) <= differ:
             raise ValueError("a set fills too few segments to be indexed; give this band more segments")
         keys.append(sums[np.lexsort((sums, cost))[:differ + 1]])
-    return np.concatenate(keys)
+        place = np.arange(differ + 1, dtype=np.int32)
+        places.append(-1 - place if segments else place)
+    return np.concatenate(keys), np.concatenate(places)
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, lower: bool = True) -> DataFrame:
@@ -104,48 +113,62 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
 
     def indexed(batch: pa.RecordBatch) -> dict:
         sets, names = sets_of(batch)
+        found = [index_keys(x, costs.value, percent) for x in sets]
         return {"doc_id": batch.column(0), "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "node": names,
-                "keys": lists([index_keys(x, costs.value, percent).view(np.int64) for x in sets], pa.int64())}
-
-    rows = stored(map_batches(documents, indexed, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>"),
-                  "shingle-keys")
-    # Equal sets are one node, which its smallest doc_id stands for.
-    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id")), "shingle-nodes")
-    keyed = (rows.join(nodes, ["node", "doc_id"], "left_semi")
-             .select(F.col("node").alias("a"), F.col("n_shingles").cast("int").alias("size"), F.explode("keys").alias("key")))
-    hubs = keyed.groupBy("key").agg(F.min("a").alias("hub"), F.max("a").alias("last")).where("hub < last").drop("last")
+                "keys": lists([x.view(np.int64) for x, _ in found], pa.int64()),
+                "places": lists([x for _, x in found], pa.int32())}
+
+    rows = stored(map_batches(documents, indexed, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>, "
+                                                 "places array<int>"), "shingle-keys")
+    # Equal sets are one node, which its smallest doc_id stands for; short numbers keep the shuffles small.
+    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+                   .withColumn("a", F.monotonically_increasing_id()), "shingle-nodes")
+    keyed = (rows.join(nodes, ["node", "doc_id"])
+             .select("a", F.col("n_shingles").cast("int").alias("size"), F.explode(F.arrays_zip("keys", "places")).alias("at"))
+             .select("a", "size", F.col("at.places").alias("place"), F.col("at.keys").alias("key")))
+    hubs = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("a", "size", "place")).alias("hub"))
+            .where("n > 1").drop("n"))
     shared = stored(keyed.join(hubs, "key").distinct(), "shingle-shared")
-    wanted = nodes.join(shared.select(F.col("a").alias("node")).distinct(), "node", "left_semi")
+    wanted = nodes.join(shared.select("a").distinct(), "a", "left_semi")
 
     def whole(batch: pa.RecordBatch) -> dict:
         sets, names = sets_of(batch)
         return {"node": names, "items": lists([x.view(np.int64) for x in sets], pa.int64())}
 
     texts = documents.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = stored(map_batches(texts, whole, "node bigint, items array<bigint>").dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(map_batches(texts, whole, "node bigint, items array<bigint>").dropDuplicates(["node"])
+                  .join(wanted, "node").select(F.col("a").alias("id"), "items"), "shingle-sets")
 
     def linked(pairs: DataFrame) -> DataFrame:
         common = F.size(F.array_intersect("x", "y"))
-        return (pairs.distinct().join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b")
+        return (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("items").alias("x")), "a")
+                .join(sets.select(F.col("id").alias("b"), F.col("items").alias("y")), "b")
                 .where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b"))
 
+    def possible(size, place, size_b, place_b):
+        """Whether two sets with a common key at these places can be similar enough."""
+        differ = F.when(place >= 0, place + place_b).otherwise(-1 - F.least(place, place_b))
+        return ((F.least(size, size_b) * 100 >= F.greatest(size, size_b) * percent)
+                & (differ * (100 + percent) <= (size + size_b) * (100 - percent)))
+
     # First every set against the first one of each key, which settles most of a large group ...
-    near = stored(linked(shared.where("a <> hub").select("a", F.col("hub").alias("b"))), "links")
+    hub = F.col("hub")
+    near = stored(linked(shared.where((F.col("a") != hub["a"]) & possible(
+        F.col("size"), F.col("place"), hub["size"], hub["place"])).select("a", hub["a"].alias("b"))), "links")
     found = connected_components(near)
     # ... then, within a key, only sets that are not yet in one component.
     placed = (shared.join(found.withColumnRenamed("node", "a"), "a", "left")
-              .select("key", "a", "size", "hub", F.coalesce("component", "a").alias("component")))
+              .select("key", "a", "size", "place", F.coalesce("component", "a").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
     placed = stored(placed.join(open_keys, "key", "left_semi"), "shingle-open")
-    others = placed.select("key", F.col("a").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("other"))
-    rest = (placed.join(others, "key").where("component <> other and a < b and a <> hub and b <> hub")
-            .where((F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent)).select("a", "b"))
+    others = placed.toDF("key", "b", "size_b", "place_b", "other")
+    rest = (placed.join(others, "key").where("component <> other and a < b")
+            .where(possible(*[F.col(x) for x in ("size", "place", "size_b", "place_b")])).select("a", "b"))
     found = connected_components(near.unionByName(linked(rest)))
 
-    grouped = nodes.join(found, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    grouped = (nodes.join(found.withColumnRenamed("node", "a"), "a", "left")
+               .select("node", "doc_id", F.coalesce("component", "a").alias("component")))
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = grouped.join(smallest, "component").select("node", "component_id")
     linking = F.when(F.col("n_shingles") > 0, F.col("node"))
