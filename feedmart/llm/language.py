@@ -19,26 +19,15 @@ EVERY = 64
 TURNS, LEARNERS = 4, 8
 
 
-class Subwords:
-    """Subword ids of words; every distinct word is encoded once per slice of texts."""
-
-    def __init__(self, encoder: Encoder):
-        self.encoder = encoder
-
-    def of(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray, first: np.ndarray,
-           name: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all rows, each closed by ``end``, and their bounds; ``name``: each word's entry in ``first``."""
-        lower = _LOWER[data].tobytes()
-        known = [self.encoder.ids(" " + lower[starts[i]:ends[i]].decode()) for i in first.tolist()]
-        sizes = np.array([len(x) for x in known], np.int64)
-        flat = np.concatenate([*known, [end]]).astype(np.int64)
-        begin = np.append(np.cumsum(sizes) - sizes, len(flat) - 1)
-        # Every row's words, then its end.
-        entry = np.insert(name, rows[1:], len(known))
-        length = np.append(sizes, 1)[entry]
-        at = np.cumsum(length) - length
-        ids = flat[np.repeat(begin[entry] - at, length) + np.arange(length.sum())]
-        return ids, np.append(0, at + length)[np.append(0, rows[1:] + np.arange(1, len(rows)))]
+def subwords(encoder: Encoder, data: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of all rows, each closed by ``end``, and their bounds; one space before every word."""
+    lower = _LOWER[data].tobytes()
+    rows = [encoder.ids(b" ".join([b"", *lower[a:b].split()]).decode())
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    sizes = np.array([len(x) + 1 for x in rows])
+    ids = np.full(sizes.sum(), end, np.int64)
+    ids[np.arange(len(ids)) != np.repeat(np.cumsum(sizes) - 1, sizes)] = np.concatenate(rows)
+    return ids, np.append(0, np.cumsum(sizes))
 
 
 def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, extra: float = 0.1) -> DataFrame:
@@ -54,23 +43,20 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
     ship_package(spark)
     ranks = read_ranks(spark, ranks_file)
     size, end = max(ranks.values()) + 2, max(ranks.values()) + 1
-    subwords = Subwords(Encoder(spark.sparkContext.broadcast(ranks)))
+    encoder = Encoder(spark.sparkContext.broadcast(ranks))
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
     learning = documents.where("not held_out")
 
     def read(texts: pa.Array):
-        """Per slice: its first row, word hashes without repeats, each word's entry, row bounds, subword ids and their bounds."""
-        for row, data, bounds in text_slices(texts):
-            starts, ends, rows = word_spans(data, bounds)
-            keys, first, name = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-            yield row, keys, name, rows, *subwords.of(data, starts, ends, rows, first, name, end)
+        """Subword ids and row bounds of each slice."""
+        return (subwords(encoder, data, bounds, end) for _, data, bounds in text_slices(texts))
 
-    counts = counted(learning, lambda batch: (x[4] for x in read(batch.column(2))), size)
+    counts = counted(learning, lambda batch: (ids for ids, _ in read(batch.column(2))), size)
     group, within = attention.classes_of(counts)
 
     def drawn(batch: pa.RecordBatch) -> dict:
         out = []
-        for *_, ids, bounds in read(batch.column(2)):
+        for ids, bounds in read(batch.column(2)):
             places, _ = attention.windows(bounds)
             owner = np.searchsorted(bounds, places[:, 0], "right")
             keep = np.arange(len(places)) % EVERY == EVERY // 2
@@ -105,7 +91,10 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
 
     def scored(batch: pa.RecordBatch) -> dict:
         out = {k: [] for k in ("doc_id", "held_out", "scores", "bounds", "words", "keys", "learned")}
-        for first, keys, name, rows, ids, bounds in read(batch.column(2)):
+        for first, data, cuts in text_slices(batch.column(2)):
+            starts, ends, rows = word_spans(data, cuts)
+            keys, name = np.unique(word_hashes(data, starts, ends), return_inverse=True)
+            ids, bounds = subwords(encoder, data, cuts, end)
             part = batch.slice(first, len(rows) - 1)
             held_rows = np.array(part.column(1).to_pylist(), bool)
             learned = np.bincount(name[~np.repeat(held_rows, np.diff(rows))], minlength=len(keys))
