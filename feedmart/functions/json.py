@@ -1,6 +1,6 @@
 """Column functions for raw JSON text held in string columns.
 
-Bodies are parsed once into Spark's VARIANT type, which keeps every JSON type
+The members that are used are parsed into Spark's VARIANT type, which keeps every JSON type
 (so a quoted "96.1" is told apart from the number 96.1) and lets fields be
 read by path without a fixed schema. All of it runs in the JVM.
 """
@@ -19,25 +19,18 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def parse_json_object(text: Column) -> Column:
-    """The text as a VARIANT when it is exactly one complete JSON object, else NULL.
+def parse_json_object(text: Column, members: str) -> Column:
+    """Top-level ``members`` of the text (a DDL list of fields) when it is exactly one complete JSON object, else NULL.
 
-    Parsing stops after the first value, so text after the closing brace (or
-    a leading array, scalar or truncated object) is rejected by looking at
-    the trimmed ends as well. A non-NULL result is always an object, so
-    callers need no (whole-document) type check.
+    The text is read twice, as a member followed by another and as the only
+    item of a list: together they reject text before or after the object,
+    however it is made up. Only the named members are kept, so a body may be
+    larger than a VARIANT.
     """
-    trimmed = strip_space(text)
-    return F.when(trimmed.startswith("{") & trimmed.endswith("}"), F.call_function("try_parse_json", text))
-
-
-def parse_json_document(text: Column) -> Column:
-    """The text as a VARIANT when it is one valid JSON document of any type, else NULL."""
-    trimmed = strip_space(text)
-    v = F.call_function("try_parse_json", text)
-    ends_ok = (trimmed.startswith("{") & trimmed.endswith("}")) | (trimmed.startswith("[") & trimmed.endswith("]")) | \
-        ~(trimmed.startswith("{") | trimmed.startswith("["))
-    return F.when(ends_ok, v)
+    inside = F.from_json(F.concat(F.lit('{"d":'), text, F.lit(',"end":true}')), f"d struct<{members}>, end boolean")
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<end boolean>>")
+    return F.when(strip_space(F.substring(text, 1, 1000)).startswith("{") & inside["end"] & inside["d"].isNotNull()
+                  & (F.size(alone) == 1), inside["d"])
 
 
 def member(v: Column, path: str) -> Column:
@@ -59,10 +52,6 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~is_json_null(v)
 
 
-def is_object(v: Column) -> Column:
-    return json_type(v).startswith("OBJECT")
-
-
 def is_number(v: Column) -> Column:
     """True for a JSON number (not a numeric string, boolean or null)."""
     return v.isNotNull() & json_type(v).rlike(NUMERIC_VARIANT_TYPES)
@@ -71,12 +60,3 @@ def is_number(v: Column) -> Column:
 def as_type(v: Column, path: str, type_name: str) -> Column:
     """The value at ``path`` cast to ``type_name``; NULL when absent, JSON null or not castable."""
     return F.call_function("try_variant_get", v, F.lit(path), F.lit(type_name))
-
-
-def as_text(v: Column) -> Column:
-    """A JSON value as text: strings unescaped, JSON null as NULL, anything else as JSON text."""
-    return (
-        F.when(v.isNull() | is_json_null(v), F.lit(None).cast("string"))
-        .when(json_type(v) == "STRING", as_type(v, "$", "string"))
-        .otherwise(F.call_function("to_json", v))
-    )

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -209,22 +211,29 @@ def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_files")
 
 
+def _readable(spark: SparkSession, tables_dir: str, file_format: str, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Read the files of one format; those that do not parse are written to quarantine with their id and reason."""
+    files = _files(spark, tables_dir).where(F.lower("file_format") == file_format)
+    file_sources.unreadable_files(files).write.parquet(fresh_path(spark, f"unreadable-{file_format}"))
+    return read(files)
+
+
 def read_csv_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV files as one row per record and column."""
     configure(spark)
-    return file_sources.read_csv_files(_files(spark, tables_dir))
+    return _readable(spark, tables_dir, "csv", file_sources.read_csv_files)
 
 
 def read_json_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed JSON files as one row per item."""
     configure(spark)
-    return file_sources.read_json_files(_files(spark, tables_dir))
+    return _readable(spark, tables_dir, "json", file_sources.read_json_files)
 
 
 def read_yaml_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed YAML files as one row per list item with its YAML type."""
     configure(spark)
-    return file_sources.read_yaml_files(_files(spark, tables_dir))
+    return _readable(spark, tables_dir, "yaml", file_sources.read_yaml_files)
 
 
 def first_stored_list(spark: SparkSession, tables_dir: str, with_repeat: bool = False) -> tuple[int, str | None]:
@@ -320,7 +329,7 @@ def load_run(spark: SparkSession, tables_dir: str, run_id: int | None = None) ->
                                  fresh_path(spark, "quarantine"))
 
 
-def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replay_runs(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
     """Replay every landed run in schedule order into the folder's currency_data and weather_data.
 
     The replay's plan and staged rows live below the shared folder; rerunning
@@ -329,4 +338,4 @@ def replay_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     return load_plans.load_feeds_replay(spark, _rates(spark, tables_dir), _forecasts(spark, tables_dir),
                                         f"{tables_dir}/currency_data.parquet", f"{tables_dir}/weather_data.parquet",
-                                        fresh_path(spark, "replay"))
+                                        state_path or fresh_path(spark, "replay"))

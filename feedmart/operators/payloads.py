@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.json import as_type, is_number, member, parse_json_object, present
@@ -25,9 +25,9 @@ RATE_BAD_STATUSES = ("no_response", "not_json", "missing_pair", "bad_rate")
 def rate_status(body: Column, v: Column, currencies: Sequence[str] = WATCHED_CURRENCIES) -> Column:
     """Classify a rate response (``v`` is its parsed body): no_response, not_json, no_quotes, missing_pair,
     bad_rate or ok."""
-    quotes = member(v, "$.quotes")
-    pairs = [member(v, f"$.quotes.USD{c}") for c in currencies]
-    rates = [member(v, f"$.quotes.USD{c}.start_rate") for c in currencies]
+    quotes = v["quotes"]
+    pairs = [member(quotes, f"$.USD{c}") for c in currencies]
+    rates = [member(quotes, f"$.USD{c}.start_rate") for c in currencies]
     any_missing_pair = F.lit(False)
     for p in pairs:
         any_missing_pair = any_missing_pair | ~F.coalesce(present(p), F.lit(False))
@@ -51,10 +51,10 @@ def parse_rates(payloads: DataFrame, currencies: Sequence[str] = WATCHED_CURRENC
     from the parsed value.
     """
     parsed = payloads.select("payload_id", "run_id", "requested_date", "fetched_at", "body",
-                             parse_json_object(F.col("body")).alias("v"))
+                             parse_json_object(F.col("body"), "quotes variant").alias("v"))
     v = F.col("v")
     quoted = F.array(*[
-        F.struct(F.lit(c).alias("currency"), as_type(v, f"$.quotes.USD{c}.start_rate", "double").alias("rate"))
+        F.struct(F.lit(c).alias("currency"), as_type(v["quotes"], f"$.USD{c}.start_rate", "double").alias("rate"))
         for c in currencies
     ])
     return parsed.select(
@@ -157,7 +157,7 @@ def rate_window_coverage(parsed: DataFrame, window_days: int = 31) -> DataFrame:
 def forecast_status(body: Column, v: Column, entries: Column, days: Column) -> Column:
     """Classify a forecast response (``v`` its parsed body, ``entries`` its forecast days):
     no_response, not_json, api_error, missing_field, short_forecast or ok."""
-    location = member(v, "$.location")
+    location = v["location"]
     first_n = F.slice(F.coalesce(entries, F.array().cast("array<variant>")), 1, F.greatest(days, F.lit(1)))
 
     def lacks(e: Column) -> Column:
@@ -168,17 +168,17 @@ def forecast_status(body: Column, v: Column, entries: Column, days: Column) -> C
         )
 
     missing = (
-        member(v, "$.location.name").isNull()
-        | member(v, "$.location.country").isNull()
-        | member(v, "$.location.localtime").isNull()
-        | ~F.coalesce(present(member(v, "$.current")), F.lit(False))
+        member(location, "$.name").isNull()
+        | member(location, "$.country").isNull()
+        | member(location, "$.localtime").isNull()
+        | ~F.coalesce(present(v["current"]), F.lit(False))
         | entries.isNull()
         | F.exists(first_n, lacks)
     )
     return (
         F.when(body.isNull(), "no_response")
         .when(v.isNull(), "not_json")
-        .when(member(v, "$.error").isNotNull() | ~F.coalesce(present(location), F.lit(False)), "api_error")
+        .when(v["error"].isNotNull() | ~F.coalesce(present(location), F.lit(False)), "api_error")
         .when(missing, "missing_field")
         .when(F.size(entries) < days, "short_forecast")
         .otherwise("ok")
@@ -192,8 +192,9 @@ def parse_forecasts(payloads: DataFrame) -> DataFrame:
     fields from the parsed value.
     """
     ids = ["payload_id", "run_id", "request_city", "days_requested", "fetched_at"]
-    parsed = payloads.select(*ids, "body", parse_json_object(F.col("body")).alias("v")).select(
-        *ids, "body", "v", as_type(F.col("v"), "$.forecast.forecastday", "array<variant>").alias("days"))
+    parsed = payloads.select(*ids, "body", parse_json_object(
+        F.col("body"), "location variant, current variant, error variant, forecast struct<forecastday: array<variant>>")
+        .alias("v")).select(*ids, "body", "v", F.col("v.forecast.forecastday").alias("days"))
     v, entries = F.col("v"), F.col("days")
     first_n = F.slice(F.coalesce(entries, F.array().cast("array<variant>")), 1,
                       F.greatest(F.col("days_requested"), F.lit(1)))
@@ -206,10 +207,10 @@ def parse_forecasts(payloads: DataFrame) -> DataFrame:
     return parsed.select(
         *ids,
         forecast_status(F.col("body"), v, entries, F.col("days_requested")).alias("status"),
-        as_type(v, "$.location.name", "string").alias("city"),
-        as_type(v, "$.location.country", "string").alias("country"),
-        minute_timestamp(as_type(v, "$.location.localtime", "string")).alias("local_time"),
-        as_type(v, "$.current.temp_c", "double").alias("current_temp_c"),
+        as_type(v["location"], "$.name", "string").alias("city"),
+        as_type(v["location"], "$.country", "string").alias("country"),
+        minute_timestamp(as_type(v["location"], "$.localtime", "string")).alias("local_time"),
+        as_type(v["current"], "$.temp_c", "double").alias("current_temp_c"),
         entry.alias("entries"),
     )
 
@@ -248,23 +249,12 @@ def forecast_rows(parsed: DataFrame) -> DataFrame:
 def first_payloads(parsed: DataFrame, depth: int) -> DataFrame:
     """``(payload_id, k)`` for the first ``depth`` distinct payloads of each run and request city.
 
-    Payloads are ordered by fetch time, then payload_id. Step k takes, per
-    (run, city), the smallest order key above step k-1's pick: a grouped
-    minimum with map-side partial aggregation over four narrow columns (the
-    body is never read), so even a run and city holding a large share of all
-    rows is combined before any shuffle instead of being sorted in one task.
+    Payloads are ordered by fetch time, then payload_id. Ranks are limited, so
+    Spark keeps only the first ones of each run and city before it shuffles.
     """
-    keys = parsed.select("run_id", "request_city", F.struct("fetched_at", "payload_id").alias("o")).distinct()
-    picks, last = [], None
-    for k in range(depth):
-        rest = keys if last is None else keys.join(last, ["run_id", "request_city"]).where(
-            F.col("o") > F.col("after")).drop("after")
-        last = rest.groupBy("run_id", "request_city").agg(F.min("o").alias("after"))
-        picks.append(last.select(F.col("after.payload_id").alias("payload_id"), F.lit(k).alias("k")))
-    out = picks[0]
-    for more in picks[1:]:
-        out = out.unionByName(more)
-    return out
+    keys = parsed.select("run_id", "request_city", "fetched_at", "payload_id").distinct()
+    rank = F.row_number().over(Window.partitionBy("run_id", "request_city").orderBy("fetched_at", "payload_id"))
+    return keys.withColumn("rank", rank).where(F.col("rank") <= depth).select("payload_id", (F.col("rank") - 1).alias("k"))
 
 
 def request_depth(parsed: DataFrame) -> int:

@@ -140,52 +140,7 @@ def dimension_key_check(cities: DataFrame, products: DataFrame, customers: DataF
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) stating what the
-# mart jobs return; {first} and {last} are ISO dates.
-ORDERS_MART_RANGE_SQL = """
-SELECT CAST(o.buy_time AS DATE) AS buy_date, c.city_name AS order_city_name, p.product_name,
-       cu.customer_name, c1.city_name AS customer_city_name, cu.bank_account,
-       CAST(SUM(o.amount) AS BIGINT) AS total_amount, CAST(SUM(o.costs) AS DECIMAL(28,2)) AS total_costs
-FROM f_orders o
-LEFT JOIN d_cities c ON o.city_id = c.id
-LEFT JOIN d_products p ON o.product_id = p.id
-LEFT JOIN d_customers cu ON o.customer_id = cu.id
-LEFT JOIN d_cities c1 ON cu.city_id = c1.id
-WHERE CAST(o.buy_time AS DATE) BETWEEN DATE '{first}' AND DATE '{last}'
-GROUP BY ALL
-"""
-
-ORDERS_MART_ALL_DATES_SQL = """
-SELECT CAST(o.buy_time AS DATE) AS buy_date, c.city_name AS order_city_name, p.product_name,
-       cu.customer_name, c1.city_name AS customer_city_name, cu.bank_account,
-       CAST(SUM(o.amount) AS BIGINT) AS total_amount, CAST(SUM(o.costs) AS DECIMAL(28,2)) AS total_costs
-FROM f_orders o
-LEFT JOIN d_cities c ON o.city_id = c.id
-LEFT JOIN d_products p ON o.product_id = p.id
-LEFT JOIN d_customers cu ON o.customer_id = cu.id
-LEFT JOIN d_cities c1 ON cu.city_id = c1.id
-WHERE o.buy_time IS NOT NULL
-GROUP BY ALL
-"""
-
-MART_FACT_RECONCILE_SQL = """
-WITH fact AS (
-  SELECT CAST(buy_time AS DATE) AS buy_date, COUNT(*) AS fact_rows,
-         CAST(SUM(amount) AS BIGINT) AS fact_amount, CAST(SUM(costs) AS DECIMAL(28,2)) AS fact_costs
-  FROM f_orders WHERE buy_time IS NOT NULL GROUP BY 1),
-mart AS (
-  SELECT CAST(o.buy_time AS DATE) AS buy_date, CAST(SUM(o.amount) AS BIGINT) AS mart_amount,
-         CAST(SUM(o.costs) AS DECIMAL(28,2)) AS mart_costs
-  FROM f_orders o
-  LEFT JOIN d_cities c ON o.city_id = c.id
-  LEFT JOIN d_products p ON o.product_id = p.id
-  LEFT JOIN d_customers cu ON o.customer_id = cu.id
-  LEFT JOIN d_cities c1 ON cu.city_id = c1.id
-  WHERE o.buy_time IS NOT NULL GROUP BY 1)
-SELECT fact.buy_date, fact_rows, fact_amount, fact_costs, mart_amount, mart_costs
-FROM fact LEFT JOIN mart USING (buy_date)
-"""
-
+# Reference SQL (DuckDB dialect, tables registered as views) stating what the checks return.
 ORDERS_ORPHAN_KEYS_SQL = """
 WITH o AS (SELECT CAST(buy_time AS DATE) AS buy_date, city_id, product_id, customer_id
            FROM f_orders WHERE buy_time IS NOT NULL)

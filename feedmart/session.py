@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
 
 
 _SHIPPED_APPS: set[str] = set()
+#: Folders made for local sessions that name none, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -83,7 +85,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write their intermediate and output tables below it. When the
     setting is absent (a local session, as in tests) a fresh folder is made
-    and recorded in the session so later calls agree.
+    once per application.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -95,8 +97,9 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="feedmart-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        if sc.applicationId not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="feedmart-")
+        configured = _LOCAL_FOLDERS[sc.applicationId]
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(configured, "rdd-checkpoints"))
     return configured

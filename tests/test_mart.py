@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -84,6 +85,51 @@ def test_backfill_equals_single_days(spark, sf001):
     assert whole == normalize(days)
 
 
+def plain_mart(orders, cities, products, customers, first, last):
+    """The mart of a date range, added up row by row in Python."""
+    def by_id(rows):
+        out = defaultdict(list)
+        for r in rows:
+            if r["id"] is not None:
+                out[r["id"]].append(r)
+        return out
+
+    cities, products, customers = (by_id(x.collect()) for x in (cities, products, customers))
+    none = [defaultdict(lambda: None)]
+    sums = defaultdict(lambda: [None, None])
+    for o in orders.collect():
+        if o["buy_time"] is None or not first <= o["buy_time"].date() <= last:
+            continue
+        for c in cities.get(o["city_id"], none):
+            for p in products.get(o["product_id"], none):
+                for cu in customers.get(o["customer_id"], none):
+                    for home in cities.get(cu["city_id"], none):
+                        total = sums[(o["buy_time"].date(), c["city_name"], p["product_name"], cu["customer_name"],
+                                      home["city_name"], cu["bank_account"])]
+                        for i, x in enumerate((o["amount"], o["costs"])):
+                            if x is not None:
+                                total[i] = x + (total[i] or 0)
+    return [(*k, *v) for k, v in sums.items()]
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_mart_equals_plain_sums(spark, data_root, tables):
+    from feedmart import jobs
+
+    inputs = jobs._mart_inputs(spark, f"{data_root}/{tables}")
+    want = plain_mart(*inputs, dt.date(2024, 1, 1), dt.date(2025, 12, 31))
+    assert want and normalize(mart.full_rebuild(spark, *inputs, fresh_path(spark, "dm")).collect()) == normalize(want)
+    facts, sums = defaultdict(lambda: [0, 0]), defaultdict(int)
+    for row in inputs[0].where("buy_time is not null").collect():
+        facts[row["buy_time"].date()][0] += 1
+        facts[row["buy_time"].date()][1] += row["amount"] or 0
+    for row in want:
+        sums[row[0]] += row[6] or 0
+    got = {r["buy_date"]: (r["fact_rows"], r["fact_amount"] or 0, r["mart_amount"] or 0)
+           for r in mart.mart_fact_reconcile(*inputs).collect()}
+    assert got == {day: (n, amount, sums[day]) for day, (n, amount) in facts.items()}
+
+
 MART_TABLES = ["f_orders", "d_cities", "d_products", "d_customers"]
 
 
@@ -95,10 +141,6 @@ def test_mart_queries_match_reference_sql(spark, data_root, tables):
     con = duck(d, MART_TABLES)
     inputs = jobs._mart_inputs(spark, d)
     cases = [
-        (mart.rebuild_day(spark, *inputs, dt.date(2024, 11, 29), fresh_path(spark, "dm")),
-         mart.ORDERS_MART_RANGE_SQL.format(first="2024-11-29", last="2024-11-29")),
-        (mart.full_rebuild(spark, *inputs, fresh_path(spark, "dm")), mart.ORDERS_MART_ALL_DATES_SQL),
-        (mart.mart_fact_reconcile(*inputs), mart.MART_FACT_RECONCILE_SQL),
         (mart.orders_orphan_keys(*inputs), mart.ORDERS_ORPHAN_KEYS_SQL),
         (mart.dimension_key_check(*inputs[1:]), mart.DIMENSION_KEY_CHECK_SQL),
     ]
