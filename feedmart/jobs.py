@@ -115,18 +115,29 @@ def _forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_complete_run(spark: SparkSession, tables_dir: str) -> int:
     """The newest load run (by first fetch) whose rate and forecast payloads all survive the discard rules.
 
-    Falls back to the newest run when none does. One small aggregate per feed.
+    Falls back to the newest run when none does. Runs are put in order by their
+    fetch times alone; bodies are parsed for the newest day of runs first, then
+    for ever more days until a complete run turns up.
     """
-    rate_runs = ingest_plans.rate_payload_audit(_rates(spark, tables_dir)).groupBy("run_id").agg(
-        F.bool_and("run_usable").alias("rates_ok"))
-    fc = _forecasts(spark, tables_dir)
-    fc_runs = ingest_plans.forecast_payload_audit(fc).groupBy("run_id").agg(F.bool_and("run_usable").alias("fc_ok"))
-    first_fetch = fc.groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
-    runs = rate_runs.join(fc_runs, "run_id", "full").join(first_fetch, "run_id", "left")
-    best = runs.orderBy(
-        (F.coalesce("rates_ok", F.lit(False)) & F.coalesce("fc_ok", F.lit(False))).desc(),
-        F.col("first_fetch").desc_nulls_last(), F.col("run_id").desc(),
-    ).select("run_id").first()
+    rates, forecasts = _rates(spark, tables_dir), _forecasts(spark, tables_dir)
+    runs = forecasts.where("run_id is not null").groupBy("run_id").agg(F.min("fetched_at").alias("first_fetch"))
+    newest_first = (F.col("first_fetch").desc_nulls_last(), F.col("run_id").desc())
+    day = F.coalesce(F.to_date("first_fetch"), F.lit(dt.date(1970, 1, 1)))
+    days = sorted((r[0] for r in runs.select(day).distinct().collect()), reverse=True)
+    start, span = 0, 1
+    while start < len(days):
+        part = days[start:start + span]
+        whole = runs.where(day.between(part[-1], part[0]))
+        of_days = whole.select("run_id")
+        for payloads, audit in ((rates, ingest_plans.rate_payload_audit), (forecasts, ingest_plans.forecast_payload_audit)):
+            audited = audit(payloads.join(of_days, "run_id", "left_semi"))
+            whole = whole.join(audited.where("run_usable").select("run_id").distinct(), "run_id", "left_semi")
+        best = whole.orderBy(*newest_first).first()
+        if best is not None:
+            return int(best["run_id"])
+        start, span = start + span, span * 4
+    best = runs.unionByName(rates.select("run_id", F.lit(None).cast("timestamp_ntz").alias("first_fetch"))).where(
+        "run_id is not null").orderBy(*newest_first).first()
     if best is None:
         raise ValueError("no landed load runs")
     return int(best["run_id"])

@@ -69,8 +69,9 @@ def distinct_payloads(parsed: DataFrame) -> DataFrame:
 
     Repeated deliveries are identical copies, so their parsed rows are equal
     and a hash-based distinct on the compact row removes them (map-side first).
+    On a stream the id alone is the key, which keeps the state small.
     """
-    return parsed.distinct()
+    return parsed.dropDuplicates(["payload_id"]) if parsed.isStreaming else parsed.distinct()
 
 
 def usable_only(values: str) -> Column:

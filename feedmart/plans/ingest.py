@@ -79,9 +79,17 @@ def rates_ingest(rate_payloads: DataFrame, run_id: int, spark: SparkSession | No
 
 def forecast_ingest(forecast_payloads: DataFrame, run_id: int, spark: SparkSession | None = None,
                     quarantine_path: str | None = None) -> DataFrame:
-    """One run's forecasts, one row per watched city and forecast day, sorted by city (NULL names last)."""
+    """One run's forecasts, one row per watched city and forecast day, sorted by city (NULL names last).
+
+    With ``quarantine_path`` the cities and day offsets that no response
+    answers are written to its folder ``missing``.
+    """
     one_run = forecast_payloads.where(F.col("run_id") == F.lit(run_id))
     rows = forecast_ingest_all_runs(one_run, spark, quarantine_path)
+    if quarantine_path is not None:
+        staged = spark.read.parquet(quarantine_path + "/parsed")
+        P.forecast_coverage(staged).where(F.col("status") == "missing").drop("status").write.mode("overwrite").parquet(
+            quarantine_path + "/missing")
     return rows.select(*P.FORECAST_ROW_COLUMNS).orderBy(F.col("city").asc_nulls_last(), F.col("forecast_date").asc_nulls_last())
 
 

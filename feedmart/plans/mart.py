@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.operators.mart import (MART_COLUMNS, MART_DDL, buy_date, filter_days, grouped_sums,
-                                     orders_mart, pre_aggregate, star_left_join)
+from feedmart.operators.mart import MART_COLUMNS, MART_DDL, buy_date, filter_days, orders_mart, pre_aggregate
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
 
@@ -67,22 +66,29 @@ def mart_fact_reconcile(orders: DataFrame, cities: DataFrame, products: DataFram
     """Per date: fact rows and totals beside the totals the mart reports.
 
     The sides differ exactly where a matched dimension id is held by several
-    rows, which multiplies that order's contribution to the mart. Both sides
-    come from one pre-aggregate of the facts (per date and key combination),
-    so the fact table is scanned and shuffled once.
+    rows, which multiplies that order's contribution to the mart. So only the
+    number of rows per dimension id is joined, and both sides are summed
+    together: the fact table is scanned once.
     """
     facts = pre_aggregate(orders.select("buy_time", "city_id", "product_id", "customer_id", "amount", "costs"))
-    fact = facts.groupBy("buy_date").agg(
+    homes = cities.groupBy(F.col("id").alias("home_id")).agg(F.count(F.lit(1)).alias("homes"))
+    copies = {
+        "city_id": cities.groupBy("id").agg(F.count(F.lit(1))),
+        "product_id": products.groupBy("id").agg(F.count(F.lit(1))),
+        # A customer row counts once for each row of its own city.
+        "customer_id": customers.join(homes, F.col("city_id") == F.col("home_id"), "left")
+        .groupBy("id").agg(F.sum(F.coalesce("homes", F.lit(1)))),
+    }
+    times = F.lit(1)
+    for key, found in copies.items():
+        facts = facts.join(found.toDF(f"{key}_known", f"{key}_copies"), F.col(key) == F.col(f"{key}_known"), "left")
+        times = times * F.coalesce(f"{key}_copies", F.lit(1))
+    return facts.groupBy("buy_date").agg(
         F.sum("lines").cast("bigint").alias("fact_rows"),
         F.sum("amount_sum").cast("bigint").alias("fact_amount"),
         F.sum("costs_sum").cast("decimal(28,2)").alias("fact_costs"),
-    )
-    mart = grouped_sums(star_left_join(facts, cities, products, customers)).groupBy("buy_date").agg(
-        F.sum("total_amount").cast("bigint").alias("mart_amount"),
-        F.sum("total_costs").cast("decimal(28,2)").alias("mart_costs"),
-    )
-    return fact.join(mart, "buy_date", "left").select(
-        "buy_date", "fact_rows", "fact_amount", "fact_costs", "mart_amount", "mart_costs"
+        F.sum(F.col("amount_sum") * times).cast("bigint").alias("mart_amount"),
+        F.sum(F.col("costs_sum") * times).cast("decimal(28,2)").alias("mart_costs"),
     )
 
 

@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.flags import forecast_query
+from feedmart.functions.time import days_before
 
+#: The base currency and those whose rates are stored.
+CURRENCIES = ("USD", "RUB", "EUR")
 
-def rate_requests(spark: SparkSession, as_of: dt.date, days: int = 31) -> DataFrame:
+
+def rate_requests(spark: SparkSession, as_of: dt.date, days: int = 31, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """One request per day of the ``days`` days ending on ``as_of`` (as_of included)."""
-    day = F.explode(F.sequence(F.date_sub(F.lit(as_of), days - 1), F.lit(as_of))).alias("requested_date")
+    day = F.explode(F.sequence(days_before(F.lit(as_of), days - 1), F.lit(as_of))).alias("requested_date")
+    text = F.col("requested_date").cast("string")
     return spark.range(1).select(day).select(
         "requested_date",
-        F.concat(F.lit("start_date="), F.col("requested_date").cast("string"),
-                 F.lit("&end_date="), F.col("requested_date").cast("string")).alias("query"))
+        F.concat(F.lit(f"currencies={','.join(currencies)}&start_date="), text, F.lit("&end_date="), text).alias("query"))
 
 
 def forecast_requests_for(cities: DataFrame, days: int = 2) -> DataFrame:

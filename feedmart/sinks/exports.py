@@ -6,9 +6,11 @@ the folder read back with the written column names and types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
 import yaml
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -28,14 +30,25 @@ CSV_OPTIONS = {
 }
 
 
+def _texts(rows: DataFrame, change: Callable[[Column], Column]) -> DataFrame:
+    return rows.select(*[(change(F.col(f"`{f.name}`")) if f.dataType == StringType() else F.col(f"`{f.name}`")).alias(f.name)
+                         for f in rows.schema.fields])
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``rows`` (header line, parts written in parallel)."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    r"""Replace the CSV folder at ``path`` with ``rows`` (header line, parts written in parallel).
+
+    NULL is written as ``\N``. A text that reads like that marker gets one more
+    backslash in front, which ``read_csv`` takes off again.
+    """
+    marked = _texts(rows, lambda text: F.when(text.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), text)).otherwise(text))
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by ``write_csv`` with the given schema; quoted line breaks are kept."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    return _texts(rows, lambda text: F.when(text.rlike(r"\A\\{2,}N\z"), F.substr(text, F.lit(2))).otherwise(text))
 
 
 def write_json(rows: DataFrame, path: str) -> None:

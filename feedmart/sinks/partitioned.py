@@ -13,6 +13,7 @@ import hashlib
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -59,16 +60,23 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, ddl: str
         balanced(rows.select(*columns), partition_col).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    data_fields = [f for f in spark.table(name).schema.fields if f.name != partition_col]
-    no_rows = name + "_no_rows"
-    spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView(no_rows)
-    for day in sorted(set(emptied)):
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
-            f"SELECT * FROM {no_rows}"
-        )
-    spark.catalog.dropTempView(no_rows)
-    spark.sql(f"REFRESH TABLE {name}")
+    emptied = sorted(set(emptied))
+    if emptied:
+        # Most of these dates never had rows; only partitions that still hold some are overwritten.
+        left = (spark.read.schema(ddl).parquet(path).where(F.col(partition_col).isin(emptied))
+                .select(partition_col).distinct().collect())
+        data_fields = [f for f in spark.table(name).schema.fields if f.name != partition_col]
+        no_rows = name + "_no_rows"
+        spark.createDataFrame([], StructType(data_fields)).createOrReplaceTempView(no_rows)
+        for (day,) in left:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
+                f"SELECT * FROM {no_rows}"
+            )
+        spark.catalog.dropTempView(no_rows)
+    spark.catalog.refreshByPath(path)
+    # The catalog entry served these statements alone; the folder is the table.
+    spark.sql(f"DROP TABLE {name}")
 
 
 def overwrite_table(rows: DataFrame, path: str, partition_col: str) -> None:

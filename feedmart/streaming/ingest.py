@@ -29,9 +29,12 @@ FORECAST_ROW_DDL = ("payload_id BIGINT, run_id BIGINT, request_city STRING, day_
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _landed(spark: SparkSession, landing_dir: str, ddl: str, max_files_per_trigger: int) -> DataFrame:
-    return (spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+def landed_stream(spark: SparkSession, landing_dir: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Newly landed Parquet files as a stream; a batch takes all of them unless their number is limited."""
+    reader = spark.readStream.schema(ddl)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _run(queries) -> None:
@@ -48,14 +51,14 @@ def _sink(rows: DataFrame, path: str, checkpoint: str):
 
 
 def stream_ingest_rates(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint_dir: str,
-                        quarantine_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+                        quarantine_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn every newly landed rate payload file into rate rows; returns the sink table.
 
     Each usable payload gives one row per currency, each (payload, currency)
     once even when delivered twice or across a restart.
     """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    parsed = P.parse_rates(_landed(spark, landing_dir, RATE_PAYLOAD_DDL, max_files_per_trigger))
+    parsed = P.parse_rates(landed_stream(spark, landing_dir, RATE_PAYLOAD_DDL, max_files_per_trigger))
     rows = P.rate_rows(parsed)
     bad = parsed.where(F.col("status").isin(list(P.RATE_BAD_STATUSES))).dropDuplicates(["payload_id"]).select(
         "payload_id", "run_id", "requested_date", F.col("status").alias("reason"))
@@ -64,10 +67,10 @@ def stream_ingest_rates(spark: SparkSession, landing_dir: str, sink_path: str, c
 
 
 def stream_ingest_forecasts(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint_dir: str,
-                            quarantine_path: str, max_files_per_trigger: int = 1) -> DataFrame:
+                            quarantine_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn every newly landed forecast payload file into forecast rows; returns the sink table."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    parsed = P.parse_forecasts(_landed(spark, landing_dir, FORECAST_PAYLOAD_DDL, max_files_per_trigger))
+    parsed = P.parse_forecasts(landed_stream(spark, landing_dir, FORECAST_PAYLOAD_DDL, max_files_per_trigger))
     rows = P.forecast_rows(parsed)
     bad = parsed.where(F.col("status") != "ok").dropDuplicates(["payload_id"]).select(
         "payload_id", "run_id", "request_city", F.col("status").alias("reason"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.signals import WATCHED_CURRENCIES, above_mean, rounded
+from feedmart.streaming.ingest import landed_stream
 
 CURRENCY_DDL = "id BIGINT, currency_date TIMESTAMP_NTZ, currency STRING, rate_USD DOUBLE"
 STATE_DDL = ("currency STRING, newest_date DATE, latest_rate DOUBLE, mean_rate DOUBLE, row_count BIGINT, "
@@ -48,7 +49,7 @@ def state_rows(state: DataFrame) -> DataFrame:
 def stream_rate_signal(spark: SparkSession, landing_dir: str, state_path: str, checkpoint_dir: str,
                        on_signal: Callable[[int, list], None] | None = None,
                        currencies: Sequence[str] = WATCHED_CURRENCIES,
-                       max_files_per_trigger: int = 1, fired_path: str | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, fired_path: str | None = None) -> DataFrame:
     """Process every newly landed rate file, keep the per-currency state, call back when the signal is 1.
 
     ``on_signal(batch_id, state_rows)`` is called for each batch where every
@@ -56,8 +57,7 @@ def stream_rate_signal(spark: SparkSession, landing_dir: str, state_path: str, c
     appended there (a replayed batch may append its id again, so readers
     take distinct ids). Returns the state table after all available input.
     """
-    stream = (spark.readStream.schema(CURRENCY_DDL).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing_dir))
+    stream = landed_stream(spark, landing_dir, CURRENCY_DDL, max_files_per_trigger)
     watched = list(currencies)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

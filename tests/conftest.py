@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -11,9 +10,6 @@ from feedmart.session import build_session
 def spark():
     session = build_session("feedmart-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getConf().get(
-            "spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
     yield session
 
 

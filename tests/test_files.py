@@ -79,7 +79,7 @@ def test_exports_round_trip_awkward_values(spark):
     # Made-up rows with the characters an export must survive.
     rows = spark.createDataFrame(
         [(1, 'Rain, "heavy"', "  padded ", "", dt.datetime(2024, 1, 5, 7, 3), float("nan")),
-         (2, "line\nbreak", None, "Brändholm", None, 1.5)],
+         (2, "line\nbreak", None, "Brändholm", None, 1.5), (3, "\\N", "\\\\N", "\\Nord", None, None)],
         "id bigint, a string, b string, c string, t timestamp_ntz, x double")
     for trip in (file_plans.write_csv_export, file_plans.write_json_export):
         back = trip(spark, rows, fresh_path(spark, "export"))

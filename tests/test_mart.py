@@ -71,6 +71,32 @@ def test_repeated_dimension_id_multiplies_sums(spark, dims):
     assert [(r.total_amount, r.total_costs) for r in got] == [(4, Decimal("20.00"))]
 
 
+def test_orphans_and_repeated_ids_are_counted(spark, dims):
+    cities, products, customers = dims
+    got = {(r.buy_date, r.key_name): (r.total_rows, r.null_rows, r.unmatched_rows)
+           for r in mart.orders_orphan_keys(spark.createDataFrame(ORDERS, ORDERS_DDL), *dims).collect()}
+    assert got == {(D1, "city_id"): (4, 1, 0), (D1, "product_id"): (4, 0, 1), (D1, "customer_id"): (4, 0, 1),
+                   (D2, "city_id"): (1, 0, 0), (D2, "product_id"): (1, 0, 0), (D2, "customer_id"): (1, 0, 0)}
+    more = spark.createDataFrame([(1, "Porto"), (None, "Nowhere")], cities.schema)
+    found = mart.dimension_key_check(cities.unionByName(more), products.unionByName(products), customers)
+    assert set(map(tuple, found.collect())) == {("d_cities", 1, 2, 2), ("d_cities", None, 1, 1), ("d_products", 10, 2, 1)}
+
+
+def test_reconcile_multiplies_by_repeated_ids(spark, dims):
+    cities, products, customers = dims
+    # The customer's own city and the product are held twice, so the mart counts the order four times.
+    cities = cities.unionByName(spark.createDataFrame([(2, "Kyoto")], cities.schema))
+    got = mart.mart_fact_reconcile(spark.createDataFrame(ORDERS[:1], ORDERS_DDL), cities, products.unionByName(products), customers)
+    assert list(map(tuple, got.collect())) == [(D1, 1, 2, Decimal("10.00"), 8, Decimal("40.00"))]
+
+
+def test_reconcile_scans_the_facts_once(spark, sf001):
+    from feedmart import jobs
+
+    plan = mart.mart_fact_reconcile(*jobs._mart_inputs(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("f_orders.parquet") == 1
+
+
 def test_backfill_equals_single_days(spark, sf001):
     from feedmart import jobs
 

@@ -188,3 +188,13 @@ def test_forecast_queries_match_reference_sql(spark, data_root, tables):
                     (ingest.forecast_coverage(fp), ingest.FORECAST_COVERAGE_SQL),
                     (ingest.forecast_latest(fp), ingest.FORECAST_LATEST_SQL)):
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
+
+
+def test_rate_window_names_every_day(spark):
+    day = dt.date(2024, 1, 4)
+    good = '{"quotes": {"USDRUB": {"start_rate": 90}, "USDEUR": {"start_rate": 0.9}}}'
+    # Made-up answers: usable, none at all, and one without quotes; one day was never asked for.
+    rows = [(1, 5, day, T0, good), (2, 5, day - dt.timedelta(days=1), T0, None), (3, 5, day - dt.timedelta(days=3), T0, "{}")]
+    landed = spark.createDataFrame(rows, "payload_id bigint, run_id bigint, requested_date date, fetched_at timestamp_ntz, body string")
+    found = {r.request_date.day: r.status for r in P.rate_window_coverage(P.parse_rates(landed), window_days=4).collect()}
+    assert found == {4: "usable", 3: "bad", 2: "missing", 1: "skipped"}
