@@ -24,6 +24,8 @@ from feedmart.session import fresh_path, ship_package
 
 MAGIC = b"\x1f\x8b\x08"
 CHUNK = 1 << 20
+#: Tasks that read archives share out the ranges beyond this number.
+MOST_TASKS = 50_000
 
 
 def payload_digest(payload: bytes) -> str:
@@ -173,7 +175,8 @@ def read_archive(files: DataFrame, range_bytes: int = 32 << 20) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
 
     ship_package(files.sparkSession)
-    return ranges.repartition("path", "start").mapInArrow(read, kinds)
+    # With a stated number of partitions Spark doesn't merge these short rows, each of which stands for much reading.
+    return ranges.repartition(min(max(1, ranges.count()), MOST_TASKS)).mapInArrow(read, kinds)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
