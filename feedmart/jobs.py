@@ -53,6 +53,19 @@ def orders_mart_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mart_plans.full_rebuild(spark, *_mart_inputs(spark, tables_dir), fresh_path(spark, "dm_orders"))
 
 
+def mart_day_diff(spark: SparkSession, tables_dir: str, day: dt.date = MART_DAY) -> DataFrame:
+    """What a rebuild of one date would change in the stored dm_orders."""
+    configure(spark)
+    return mart_plans.mart_day_diff(read_table(spark, tables_dir, "dm_orders"), *_mart_inputs(spark, tables_dir), day)
+
+
+def mart_costs_usd(spark: SparkSession, tables_dir: str, currency: str = "RUB") -> DataFrame:
+    """The stored mart's costs per date and order city in US dollars."""
+    configure(spark)
+    return mart_plans.mart_costs_usd(read_table(spark, tables_dir, "dm_orders"),
+                                     read_table(spark, tables_dir, "currency_data"), currency)
+
+
 def mart_fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date fact totals beside mart totals."""
     configure(spark)
@@ -155,6 +168,12 @@ def forecasts_flatten_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_plans.forecasts_flatten_all(_forecasts(spark, tables_dir))
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecast highs lay from the observed ones, per city and days ahead."""
+    configure(spark)
+    return ingest_plans.forecast_accuracy(_forecasts(spark, tables_dir))
+
+
 def rate_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status of every landed rate response and whether its run survives."""
     configure(spark)

@@ -7,9 +7,10 @@ services again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.time import cast_date
 from feedmart.operators import payloads as P
 from feedmart.operators.quality import WEATHER_COLUMNS, flag_rows, quarantine, weather_violations
 
@@ -132,6 +133,30 @@ def weather_constraint_check(forecast_payloads: DataFrame, spark: SparkSession |
     return weather_violations(rows).select("payload_id", F.col("day_offset").cast("int"), "column_name", "rule")
 
 
+def forecast_accuracy(forecast_payloads: DataFrame) -> DataFrame:
+    """Per request city and days ahead: how far forecast highs lay from the highest temperature observed.
+
+    The temperatures that responses report as current stand for the weather
+    of their day. Observations and forecasts are put under the day they speak
+    of and counted by value first, so bodies are parsed once and a city that is
+    asked very often leaves few rows per day.
+    """
+    seen_on = cast_date(F.col("local_time"))
+    told = F.array(
+        F.struct(seen_on.alias("day"), F.lit(None).cast("int").alias("lead_days"), F.col("current_temp_c").alias("seen"),
+                 F.lit(None).cast("double").alias("forecast")),
+        F.struct(F.col("forecast_date").alias("day"), F.datediff("forecast_date", seen_on).alias("lead_days"),
+                 F.lit(None).cast("double").alias("seen"), F.col("forecast_temp_c").alias("forecast")))
+    values = (forecasts_flatten_all(forecast_payloads).select("request_city", F.inline(told)).where("day is not null")
+              .groupBy("request_city", "day", "lead_days", "forecast").agg(F.max("seen").alias("seen"), F.count("*").alias("n")))
+    high = F.max("seen").over(Window.partitionBy("request_city", "day"))
+    scored = values.withColumn("high", high).where("high is not null and forecast is not null and lead_days is not null")
+    return scored.groupBy("request_city", "lead_days").agg(
+        F.sum("n").alias("forecasts"),
+        F.sum(F.when(F.col("forecast") > F.col("high"), F.col("n")).otherwise(0)).alias("too_high"),
+        (F.sum(F.abs(F.col("forecast") - F.col("high")) * F.col("n")) / F.sum("n")).alias("mean_abs_error"))
+
+
 # Reference SQL (DuckDB JSON functions, an independent parser) for the rate
 # payload classification and flattening.
 RATE_STATUS_SQL = """

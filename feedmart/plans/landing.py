@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators.keys import validate_days
+from feedmart.operators.payloads import parse_rates, rate_rows
 from feedmart.plans.loads import load_feeds, read_stored
 from feedmart.plans.requests import forecast_requests_for, rate_requests
 from feedmart.session import configure
@@ -20,6 +21,16 @@ from feedmart.sources.http import Transport, fetch_json
 from feedmart.streaming.ingest import FORECAST_PAYLOAD_DDL, RATE_PAYLOAD_DDL
 
 
+def numbered(requests: DataFrame, run_id: int) -> DataFrame:
+    """``requests`` (``query``, ``turn``, ...) with ``run_id`` and ``payload_id``.
+
+    The id follows from the request, so a task that is run again gives its rows
+    the same ids. Ids of the same query grow with its turn.
+    """
+    of_query = F.shiftleft(F.shiftright(F.xxhash64(F.lit(run_id).cast("bigint"), "query"), 8), 8)
+    return requests.withColumn("run_id", F.lit(run_id).cast("bigint")).withColumn("payload_id", of_query + F.col("turn"))
+
+
 def land(spark: SparkSession, requests: DataFrame, transport: Transport, run_id: int, path: str, ddl: str,
          connections: int = 4) -> DataFrame:
     """Send ``requests`` and append the responses to the landing table at ``path``; returns the run's rows.
@@ -28,14 +39,21 @@ def land(spark: SparkSession, requests: DataFrame, transport: Transport, run_id:
     """
     landed = read_stored(spark, path, ddl)
     if landed is None or landed.where(F.col("run_id") == run_id).isEmpty():
-        # The id follows from the request, so a task that is run again gives its rows the same ids.
-        asked = requests.withColumn("run_id", F.lit(run_id).cast("bigint")).withColumn(
-            "payload_id", F.xxhash64(*[F.col(c) for c in ["run_id", *requests.columns]]))
         columns = [part.split()[0] for part in ddl.split(", ")]
-        fetch_json(asked, transport, connections).select(*columns).write.mode("append").parquet(path)
+        answers = fetch_json(numbered(requests, run_id), transport, connections, ["turn"])
+        answers.select(*columns).write.mode("append").parquet(path)
     return spark.read.schema(ddl).parquet(path).where(F.col("run_id") == run_id)
 
 
+def run_requests(spark: SparkSession, as_of: dt.date, cities: DataFrame, days: int = 2) -> tuple[DataFrame, DataFrame]:
+    """The rate and forecast requests of one load, each with its ``turn`` among those with the same query."""
+    days = validate_days(days)
+    forecasts = forecast_requests_for(cities, days).select(
+        F.col("city").alias("request_city"), F.lit(days).alias("days_requested"), "query",
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("turn"))
+    return rate_requests(spark, as_of).withColumn("turn", F.lit(0)), forecasts
+
+
 def fetch_and_load(spark: SparkSession, run_id: int, as_of: dt.date, cities: DataFrame, rate_transport: Transport,
                    forecast_transport: Transport, landing_path: str, currency_path: str, weather_path: str,
                    quarantine_path: str | None = None, days: int = 2) -> DataFrame:
@@ -46,12 +64,30 @@ def fetch_and_load(spark: SparkSession, run_id: int, as_of: dt.date, cities: Dat
     k. Returns ``table_name, rows_appended``.
     """
     configure(spark)
-    days = validate_days(days)
-    forecasts = forecast_requests_for(cities, days).select(
-        F.col("city").alias("request_city"), F.lit(days).alias("days_requested"), "query",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("turn"))
-    rate_payloads = land(spark, rate_requests(spark, as_of), rate_transport, run_id, landing_path + "/rate_payloads",
-                         RATE_PAYLOAD_DDL)
+    rates, forecasts = run_requests(spark, as_of, cities, days)
+    rate_payloads = land(spark, rates, rate_transport, run_id, landing_path + "/rate_payloads", RATE_PAYLOAD_DDL)
     forecast_payloads = land(spark, forecasts, forecast_transport, run_id, landing_path + "/forecast_payloads",
                              FORECAST_PAYLOAD_DDL)
     return load_feeds(spark, rate_payloads, forecast_payloads, run_id, currency_path, weather_path, quarantine_path)
+
+
+def fetch_load_report(spark: SparkSession, run_id: int, as_of: dt.date, cities: DataFrame, rate_transport: Transport,
+                      forecast_transport: Transport, landing_path: str, currency_path: str, weather_path: str,
+                      quarantine_path: str | None = None, days: int = 2) -> DataFrame:
+    """``fetch_and_load``, then what became of every request: ``feed, query, day_offset, http_status, rows_appended``."""
+    loaded = {x["table_name"]: x["rows_appended"] for x in fetch_and_load(
+        spark, run_id, as_of, cities, rate_transport, forecast_transport, landing_path, currency_path, weather_path,
+        quarantine_path, days).collect()}
+    rates, forecasts = (numbered(x, run_id) for x in run_requests(spark, as_of, cities, days))
+    rate_payloads = spark.read.schema(RATE_PAYLOAD_DDL).parquet(landing_path + "/rate_payloads").where(F.col("run_id") == run_id)
+    statuses = spark.read.schema(FORECAST_PAYLOAD_DDL).parquet(landing_path + "/forecast_payloads").where(
+        F.col("run_id") == run_id).select("payload_id", "http_status")
+    # A table takes all rows of a run or none. A forecast response gives the one row of its turn.
+    quoted = rate_rows(parse_rates(rate_payloads)).groupBy("payload_id").agg(F.count("*").alias("quotes"))
+    added = F.coalesce("quotes", F.lit(0)) if loaded["currency_data"] else F.lit(0)
+    asked = (rates.join(rate_payloads.select("payload_id", "http_status"), "payload_id").join(quoted, "payload_id", "left")
+             .select(F.lit("rates").alias("feed"), "query", F.datediff(F.lit(as_of), "requested_date").alias("day_offset"),
+                     "http_status", added.cast("bigint").alias("rows_appended")))
+    return asked.unionByName(forecasts.join(statuses, "payload_id").select(
+        F.lit("forecasts").alias("feed"), "query", F.col("turn").alias("day_offset"), "http_status",
+        F.lit(int(loaded["weather_data"] > 0)).cast("bigint").alias("rows_appended")))

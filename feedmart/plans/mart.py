@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedmart.operators.mart import MART_COLUMNS, MART_DDL, buy_date, filter_days, orders_mart, pre_aggregate
+from feedmart.functions.time import cast_date
+from feedmart.operators.mart import MART_COLUMNS, MART_DDL, MART_GROUP_KEYS, buy_date, filter_days, orders_mart, pre_aggregate
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
 
@@ -146,6 +147,54 @@ def dimension_key_check(cities: DataFrame, products: DataFrame, customers: DataF
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def mart_day_diff(stored: DataFrame, orders: DataFrame, cities: DataFrame, products: DataFrame,
+                  customers: DataFrame, day: dt.date) -> DataFrame:
+    """The groups of ``day`` that a rebuild would add to, remove from or change in the ``stored`` dm_orders.
+
+    A group stored in several rows counts as changed, as a rebuild makes one
+    row of it. Both sides meet in one aggregate, where NULL names equal each
+    other; nothing is written.
+    """
+    old = stored.where(F.col("buy_date") == F.lit(day)).select(
+        *MART_GROUP_KEYS, F.lit(1).alias("old"), F.lit(0).alias("new"), F.col("total_amount").alias("old_amount"),
+        F.col("total_costs").alias("old_costs"), F.lit(None).cast("bigint").alias("amount"),
+        F.lit(None).cast("decimal(28,2)").alias("costs"))
+    new = orders_mart(orders, cities, products, customers, day, day).select(
+        *MART_GROUP_KEYS, F.lit(0), F.lit(1), F.lit(None).cast("bigint"), F.lit(None).cast("decimal(28,2)"),
+        "total_amount", "total_costs")
+    groups = old.union(new).groupBy(*MART_GROUP_KEYS).agg(
+        F.sum("old").alias("stored_rows"), F.sum("new").alias("new_rows"),
+        F.sum("old_amount").alias("stored_amount"), F.sum("old_costs").cast("decimal(28,2)").alias("stored_costs"),
+        F.sum("amount").alias("new_amount"), F.sum("costs").cast("decimal(28,2)").alias("new_costs"))
+    same = (F.col("stored_amount").eqNullSafe(F.col("new_amount")) & F.col("stored_costs").eqNullSafe(F.col("new_costs")))
+    change = (F.when(F.col("stored_rows") == 0, "added").when(F.col("new_rows") == 0, "removed")
+              .when((F.col("stored_rows") > 1) | ~same, "changed"))
+    return groups.withColumn("change", change).where("change is not null").select(
+        F.lit(day).alias("buy_date"), *MART_GROUP_KEYS, "change", "stored_rows", "stored_amount", "stored_costs",
+        "new_amount", "new_costs")
+
+
+def mart_costs_usd(stored: DataFrame, rates: DataFrame, currency: str = "RUB") -> DataFrame:
+    """Costs per date and order city of the ``stored`` dm_orders, also in US dollars.
+
+    Each date takes the newest usable rate of ``currency`` on or before it; of
+    a day's rates the last one stored counts. Only one row per calendar day
+    takes part in the search for the rate.
+    """
+    costs = stored.groupBy("buy_date", "order_city_name").agg(F.sum("total_costs").cast("decimal(28,2)").alias("total_costs"))
+    usable = (F.col("currency") == currency) & (F.col("rate_USD") > 0) & (F.col("rate_USD") < float("inf"))
+    daily = (rates.where(usable).groupBy("currency", cast_date(F.col("currency_date")).alias("day"))
+             .agg(F.max(F.struct("id", "rate_USD"))["rate_USD"].alias("rate")))
+    days = stored.select(F.lit(currency).alias("currency"), F.col("buy_date").alias("day")).distinct()
+    so_far = Window.partitionBy("currency").orderBy("day")
+    known = F.when(F.col("rate").isNotNull(), F.struct(F.col("day").alias("rate_date"), "rate"))
+    valid = days.join(daily, ["currency", "day"], "full").select(
+        F.col("day").alias("buy_date"), F.last(known, ignorenulls=True).over(so_far).alias("valid"))
+    return costs.join(valid, "buy_date", "left").select(
+        "buy_date", "order_city_name", "total_costs", "valid.rate_date", "valid.rate",
+        (F.col("total_costs").cast("double") / F.col("valid.rate")).alias("costs_usd"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views) stating what the checks return.
 ORDERS_ORPHAN_KEYS_SQL = """
 WITH o AS (SELECT CAST(buy_time AS DATE) AS buy_date, city_id, product_id, customer_id
@@ -174,3 +223,12 @@ UNION ALL
 SELECT 'd_customers', id, COUNT(*), COUNT(DISTINCT (id, customer_name, bank_account, city_id))
 FROM d_customers GROUP BY id HAVING COUNT(*) > 1 OR id IS NULL
 """
+
+MART_COSTS_USD_SQL = """
+WITH costs AS (SELECT buy_date, order_city_name, CAST(SUM(total_costs) AS DECIMAL(28,2)) AS total_costs
+               FROM dm_orders GROUP BY ALL),
+rates AS (SELECT CAST(currency_date AS DATE) AS rate_date, arg_max(rate_USD, id) AS rate FROM currency_data
+          WHERE currency = 'RUB' AND isfinite(rate_USD) AND rate_USD > 0 GROUP BY ALL)
+SELECT buy_date, order_city_name, total_costs, rate_date, rate, CAST(total_costs AS DOUBLE) / rate AS costs_usd
+FROM costs ASOF LEFT JOIN rates ON buy_date >= rate_date
+"""

@@ -11,7 +11,7 @@ retries and re-executions never parse a half-fetched result.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -64,8 +64,11 @@ def http_transport(base_url: str, key_param: str | None = None, key: str | None
     return send
 
 
-def fetch_json(requests_df: DataFrame, transport: Transport, partitions: int = 4) -> DataFrame:
-    """Send one request per row through ``transport``; returns the rows with status, body, error and fetch time."""
+def fetch_json(requests_df: DataFrame, transport: Transport, partitions: int = 4, in_turn: Sequence[str] = ()) -> DataFrame:
+    """Send one request per row through ``transport``; returns the rows with status, body, error and fetch time.
+
+    Requests with the same query are sent one after the other, by the columns ``in_turn``, if any are named.
+    """
     schema = StructType(list(requests_df.schema.fields) + RESPONSE_FIELDS)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,4 +81,8 @@ def fetch_json(requests_df: DataFrame, transport: Transport, partitions: int = 4
             out["fetched_at"] = pd.Timestamp(dt.datetime.now(dt.UTC).replace(tzinfo=None))
             yield out
 
-    return requests_df.repartition(partitions).mapInPandas(fetch, schema)
+    if in_turn:
+        dealt = requests_df.repartition(partitions, "query").sortWithinPartitions("query", *in_turn)
+    else:
+        dealt = requests_df.repartition(partitions)
+    return dealt.mapInPandas(fetch, schema)

@@ -101,3 +101,19 @@ def test_ingest_all_runs_and_coverage(landed):
                     rows.append((run,) + entry_row(v, v["forecast"]["forecastday"][k]))
     assert clean(tuple(r) for r in ingest.forecast_ingest_all_runs(sdf).collect()) == clean(rows)
     assert {tuple(r) for r in ingest.forecast_coverage(sdf).collect()} == coverage
+
+
+def test_accuracy(landed):
+    sdf, pdf = landed
+    rows = [(r.request_city, *entry_row(v, e)) for r in pdf[pdf.status == "ok"].itertuples() for v in [json.loads(r.body)]
+            for e in v["forecast"]["forecastday"][: r.days_requested]]
+    high, errors = {}, {}
+    for city, _, _, local_time, now, *_ in rows:
+        if now is not None:
+            high[city, local_time.date()] = max(now, high.get((city, local_time.date()), now))
+    for city, _, _, local_time, _, day, forecast, *_ in rows:
+        if forecast is not None and (city, day) in high:
+            errors.setdefault((city, (day - local_time.date()).days), []).append(forecast - high[city, day])
+    want = {k: (len(x), sum(e > 0 for e in x), round(sum(map(abs, x)) / len(x), 6)) for k, x in errors.items()}
+    got = ingest.forecast_accuracy(sdf).collect()
+    assert want and {(r[0], r[1]): (r[2], r[3], round(r[4], 6)) for r in got} == want

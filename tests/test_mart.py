@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import duck, normalize
-from feedmart.operators.mart import MART_COLUMNS
+from feedmart.operators.mart import MART_COLUMNS, MART_DDL
 from feedmart.plans import mart
 from feedmart.session import fresh_path
 
@@ -63,6 +63,40 @@ def test_rerun_is_idempotent_and_emptied_day_disappears(spark, dims):
     assert set(map(tuple, mart.read_mart(spark, path, D1, D1).collect())) == EXPECTED_D1
 
 
+def test_diff_lists_what_a_rebuild_would_change(spark, dims):
+    orders = spark.createDataFrame(ORDERS, ORDERS_DDL)
+    names = ("Lisbon", "tea", "Ana", "Tokyo", "ACC-1")
+    stored = spark.createDataFrame([
+        (D1, *names, 2, Decimal("10.00")), (D1, *names, 3, Decimal("15.50")),        # one group in two rows
+        (D1, "Tokyo", None, "Bo", None, None, 1, Decimal("0.00")),                   # 0 is not NULL
+        (D1, "lisbon", "tea", "Ana", "Tokyo", "ACC-1", None, None),                  # other letter case: another group
+        (D2, *names, 1, Decimal("1.00"))], MART_DDL)
+    got = mart.mart_day_diff(stored, orders, *dims, D1)
+    assert {tuple(r) for r in got.collect()} == {
+        (D1, *names, "changed", 2, 5, Decimal("25.50"), 5, Decimal("25.50")),
+        (D1, "Tokyo", None, "Bo", None, None, "changed", 1, 1, Decimal("0.00"), 1, None),
+        (D1, "lisbon", "tea", "Ana", "Tokyo", "ACC-1", "removed", 1, None, None, None, None),
+        (D1, None, "tea", None, None, None, "added", 0, None, None, 4, Decimal("8.00"))}
+    rebuilt = mart.orders_mart(orders, *dims, D1, D1)
+    assert mart.mart_day_diff(rebuilt, orders, *dims, D1).collect() == []
+
+
+def test_costs_take_the_last_usable_rate(spark):
+    stored = spark.createDataFrame([
+        (D1, "Lisbon", None, None, None, None, 1, Decimal("180.00")), (D1, "Lisbon", "tea", None, None, None, 1, None),
+        (D2, None, None, None, None, None, 1, Decimal("50.00")), (dt.date(2024, 9, 1), "Tokyo", None, None, None, None, 1, None)],
+        MART_DDL)
+    rates = spark.createDataFrame([
+        (1, ts("2024-10-01 00:00:00"), "RUB", 80.0), (3, ts("2024-10-01 00:00:00"), "RUB", 90.0),
+        (4, ts("2024-10-02 00:00:00"), "RUB", float("nan")), (5, ts("2024-10-02 00:00:00"), "RUB", float("inf")),
+        (6, ts("2024-10-02 00:00:00"), "EUR", 0.9), (2, ts("2024-10-03 00:00:00"), "RUB", 100.0)],
+        "id bigint, currency_date timestamp_ntz, currency string, rate_USD double")
+    assert {tuple(r) for r in mart.mart_costs_usd(stored, rates).collect()} == {
+        (D1, "Lisbon", Decimal("180.00"), dt.date(2024, 10, 1), 90.0, 2.0),
+        (D2, None, Decimal("50.00"), D2, 100.0, 0.5),
+        (dt.date(2024, 9, 1), "Tokyo", None, None, None, None)}
+
+
 def test_repeated_dimension_id_multiplies_sums(spark, dims):
     cities, products, customers = dims
     products = products.unionByName(products)
@@ -156,7 +190,7 @@ def test_mart_equals_plain_sums(spark, data_root, tables):
     assert got == {day: (n, amount, sums[day]) for day, (n, amount) in facts.items()}
 
 
-MART_TABLES = ["f_orders", "d_cities", "d_products", "d_customers"]
+MART_TABLES = ["f_orders", "d_cities", "d_products", "d_customers", "dm_orders", "currency_data"]
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
@@ -169,6 +203,7 @@ def test_mart_queries_match_reference_sql(spark, data_root, tables):
     cases = [
         (mart.orders_orphan_keys(*inputs), mart.ORDERS_ORPHAN_KEYS_SQL),
         (mart.dimension_key_check(*inputs[1:]), mart.DIMENSION_KEY_CHECK_SQL),
+        (jobs.mart_costs_usd(spark, d), mart.MART_COSTS_USD_SQL),
     ]
     for df, sql in cases:
         assert normalize(df.collect()) == normalize(con.execute(sql).fetchall())
