@@ -14,20 +14,38 @@ from feedmart.llm.words import _LOWER, text_slices, word_hashes, word_spans
 from feedmart.session import ship_package
 
 #: One of so many windows is learned from, spread evenly over all texts.
-EVERY = 64
-#: Turns in which tasks learn side by side before their weights are averaged.
-TURNS, LEARNERS = 4, 8
+EVERY = 128
+#: Turns in which all tasks learn side by side before their weights are averaged.
+TURNS = 4
 
 
-def subwords(encoder: Encoder, data: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of all rows, each closed by ``end``, and their bounds; one space before every word."""
-    lower = _LOWER[data].tobytes()
-    rows = [encoder.ids(b" ".join([b"", *lower[a:b].split()]).decode())
-            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-    sizes = np.array([len(x) + 1 for x in rows])
-    ids = np.full(sizes.sum(), end, np.int64)
-    ids[np.arange(len(ids)) != np.repeat(np.cumsum(sizes) - 1, sizes)] = np.concatenate(rows)
-    return ids, np.append(0, np.cumsum(sizes))
+def subwords(encoder: Encoder, opens: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of ``words``, each read after a space, and how many each word has.
+
+    ``opens`` marks the ids that begin with a space. If no other id holds one, they show where words begin.
+    """
+    ids = encoder.ids(b" ".join([b"", *words]).decode()).astype(np.int32)
+    first = np.flatnonzero(opens[ids])
+    if len(first) == len(words):
+        return ids, np.diff(np.append(first, len(ids)))
+    rows = [encoder.ids(" " + x.decode()).astype(np.int32) for x in words]
+    return np.concatenate(rows), np.array([len(x) for x in rows])
+
+
+def spelled(row: dict, end: int, learning: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of a slice's texts, each text closed by ``end``, and their bounds; only texts to learn from if asked."""
+    words, bounds = np.frombuffer(row["words"], np.int32), np.array(row["bounds"])
+    if learning:
+        keep = ~np.array(row["held_out"], bool)
+        words = words[np.repeat(keep, np.diff(bounds))]
+        bounds = np.append(0, np.cumsum(np.diff(bounds)[keep]))
+    sizes = np.append(np.frombuffer(row["sizes"], np.int32), 1)
+    pieces = np.append(np.frombuffer(row["pieces"], np.int32), end)
+    words = np.insert(words, bounds[1:], len(sizes) - 1)
+    lengths = sizes[words]
+    after = np.append(0, np.cumsum(lengths))
+    ids = pieces[np.arange(after[-1]) + np.repeat((np.cumsum(sizes) - sizes)[words] - after[:-1], lengths)]
+    return ids, after[bounds + np.arange(len(bounds))]
 
 
 def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, extra: float = 0.1) -> DataFrame:
@@ -36,85 +54,104 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
     Tokens are the words of the text, A-Z lower-cased, and one end. Both models
     learn from rows that are not ``held_out``. ``base_score`` sums the log10
     shares of the tokens, each count raised by ``extra``; ``score`` is the log10
-    probability that the attention model gives to the text's subwords. A null,
+    probability that the attention model gives to the text's subwords; it corrects
+    counts of neighbouring subwords, which cover all texts to learn from. A null,
     empty or blank text is the end alone. Repeated rows count and are scored like others.
     """
     spark = documents.sparkSession
     ship_package(spark)
     ranks = read_ranks(spark, ranks_file)
     size, end = max(ranks.values()) + 2, max(ranks.values()) + 1
+    opens = np.zeros(size, bool)
+    opens[[n for x, n in ranks.items() if x.startswith(b" ")]] = True
     encoder = Encoder(spark.sparkContext.broadcast(ranks))
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
-    learning = documents.where("not held_out")
 
-    def read(texts: pa.Array):
-        """Subword ids and row bounds of each slice."""
-        return (subwords(encoder, data, bounds, end) for _, data, bounds in text_slices(texts))
+    def sliced(batch: pa.RecordBatch) -> dict:
+        out = {k: [] for k in ("doc_id", "held_out", "bounds", "words", "keys", "learned", "pieces", "sizes")}
+        for first, data, cuts in text_slices(batch.column(2)):
+            starts, ends, rows = word_spans(data, cuts)
+            keys, at, name = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+            lower = _LOWER[data].tobytes()
+            pieces, sizes = subwords(encoder, opens, [lower[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])
+            part = batch.slice(first, len(rows) - 1)
+            held = np.array(part.column(1).to_pylist(), bool)
+            learned = np.bincount(name[~np.repeat(held, np.diff(rows))], minlength=len(keys))
+            values = (part.column(0).to_pylist(), held, rows, name.astype(np.int32).tobytes(), keys.view(np.int64), learned,
+                      pieces.tobytes(), sizes.astype(np.int32).tobytes())
+            for k, x in zip(out, values):
+                out[k].append(x)
+        kinds = {"held_out": pa.bool_(), "bounds": pa.int32(), "keys": pa.int64(), "learned": pa.int32()}
+        return {k: lists(x, kinds[k]) if k in kinds else pa.array(x, pa.list_(pa.int64()) if k == "doc_id" else pa.binary())
+                for k, x in out.items()}
+
+    # One row per slice of texts. Each distinct word of it is split into subwords, and meets the counts of other slices, once.
+    slices = stored(map_batches(documents, sliced, "doc_id array<bigint>, held_out array<boolean>, bounds array<int>, "
+                                "words binary, keys array<bigint>, learned array<int>, pieces binary, sizes binary")
+                    .withColumn("slice", F.monotonically_increasing_id()), "text-slices")
+    texts = slices.select("held_out", "bounds", "words", "pieces", "sizes")
+    ends = documents.where("not held_out").count()
+
+    def learned_ids(batch: pa.RecordBatch):
+        for row in batch.to_pylist():
+            sizes = np.frombuffer(row["sizes"], np.int32)
+            yield np.repeat(np.frombuffer(row["pieces"], np.int32), np.repeat(row["learned"], sizes).astype(np.int64))
+
+    counts = counted(slices.select("pieces", "sizes", "learned"), learned_ids, size)
+    counts[end] += ends
+    slot, within = attention.slots_of(counts)
+    closing = slot[end]
 
-    counts = counted(learning, lambda batch: (ids for ids, _ in read(batch.column(2))), size)
-    group, within = attention.classes_of(counts)
+    def pairs(batch: pa.RecordBatch):
+        for row in batch.to_pylist():
+            ids, bounds = spelled(row, end, learning=True)
+            yield attention.before_each(slot[ids], bounds, closing) * attention.SLOTS + slot[ids]
+
+    shares = attention.shares_of(counted(texts, pairs, attention.SLOTS ** 2).reshape(attention.SLOTS, -1))
 
     def drawn(batch: pa.RecordBatch) -> dict:
         out = []
-        for ids, bounds in read(batch.column(2)):
+        for row in batch.to_pylist():
+            ids, bounds = spelled(row, end, learning=True)
             places, _ = attention.windows(bounds)
-            owner = np.searchsorted(bounds, places[:, 0], "right")
-            keep = np.arange(len(places)) % EVERY == EVERY // 2
-            keep[0] = True
-            places, owner = places[keep], owner[keep]
-            targets = np.where(places < bounds[owner][:, None], ids[np.minimum(places, len(ids) - 1)], -1)
-            before = np.where(places[:, 0] == bounds[owner - 1], end, ids[places[:, 0] - 1])
-            out.append(np.column_stack([before, targets]))
-        rows = np.concatenate(out)
-        return {"ids": lists(list(rows), pa.int32())}
-
-    samples = stored(map_batches(learning, drawn, "ids array<int>").repartition(LEARNERS), "windows")
-    model = attention.new_model(size)
+            places = places[np.arange(len(places)) % EVERY == min(EVERY // 2, len(places) - 1)]
+            stop = bounds[np.searchsorted(bounds, places[:, 0], "right")]
+            targets = np.where(places < stop[:, None], slot[ids[np.minimum(places, len(ids) - 1)]], -1)
+            out.append(np.column_stack([attention.before_each(slot[ids], bounds, closing)[places[:, 0]], targets]))
+        return {"slots": lists(list(np.concatenate(out)), pa.int32())}
+
+    samples = stored(map_batches(texts.where(F.exists("held_out", lambda x: ~x)), drawn, "slots array<int>"), "windows")
+    model, tables = attention.new_model(), spark.sparkContext.broadcast(shares)
     for turn in range(TURNS):
-        held = spark.sparkContext.broadcast((model, group))
-
-        def learn(batches, turn=turn, held=held):
-            rows = [x.column(0).flatten().to_numpy().reshape(-1, attention.WINDOW + 1) for x in batches if x.num_rows]
-            if rows:
-                rows, (start, groups) = np.concatenate(rows), held.value
-                trained = attention.train(start, rows, groups, rate=0.01 / (1 + turn))
-                yield pa.RecordBatch.from_pydict({"n": [len(rows)], "weights": [
-                    b"".join(trained[k].tobytes() for k in start)]})
-
-        found = samples.mapInArrow(learn, "n bigint, weights binary").collect()
-        if not found:
+
+        def learn(batch: pa.RecordBatch, turn=turn, model=model) -> dict:
+            rows = batch.column(0).flatten().to_numpy().reshape(-1, attention.WINDOW + 1)
+            trained = attention.train(model, tables.value, rows, rate=0.01 / (1 + turn))
+            return {"n": [len(rows)], "weights": lists([np.concatenate([trained[k].ravel() for k in model])], pa.float32())}
+
+        found = (map_batches(samples, learn, "n bigint, weights array<float>")
+                 .select("n", F.posexplode("weights").alias("at", "weight"))
+                 .groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).orderBy("at").toArrow())
+        if not found.num_rows:
             break
-        flat = sum(np.frombuffer(x["weights"], np.float32) * x["n"] for x in found) / sum(x["n"] for x in found)
         cuts = np.cumsum([v.size for v in model.values()])[:-1]
-        model = {k: x.reshape(v.shape).astype(np.float32) for (k, v), x in zip(model.items(), np.split(flat, cuts))}
-    held = spark.sparkContext.broadcast((model, group, within))
+        model = {k: x.reshape(v.shape).astype(np.float32)
+                 for (k, v), x in zip(model.items(), np.split(found["weight"].to_numpy(), cuts))}
 
     def scored(batch: pa.RecordBatch) -> dict:
-        out = {k: [] for k in ("doc_id", "held_out", "scores", "bounds", "words", "keys", "learned")}
-        for first, data, cuts in text_slices(batch.column(2)):
-            starts, ends, rows = word_spans(data, cuts)
-            keys, name = np.unique(word_hashes(data, starts, ends), return_inverse=True)
-            ids, bounds = subwords(encoder, data, cuts, end)
-            part = batch.slice(first, len(rows) - 1)
-            held_rows = np.array(part.column(1).to_pylist(), bool)
-            learned = np.bincount(name[~np.repeat(held_rows, np.diff(rows))], minlength=len(keys))
-            values = (part.column(0).to_pylist(), held_rows, attention.score(*held.value, ids, bounds, end) / np.log(10),
-                      rows, name.astype(np.int32).tobytes(), keys.view(np.int64), learned)
-            for k, x in zip(out, values):
-                out[k].append(x)
-        return {"doc_id": pa.array(out["doc_id"], pa.list_(pa.int64())), "held_out": lists(out["held_out"], pa.bool_()),
-                "scores": lists(out["scores"], pa.float64()), "bounds": lists(out["bounds"], pa.int32()),
-                "words": pa.array(out["words"], pa.binary()), "keys": lists(out["keys"], pa.int64()),
-                "learned": lists(out["learned"], pa.int32())}
-
-    # One row per slice of texts. Its distinct words, not its words, meet the counts of all others.
-    slices = stored(map_batches(documents, scored, "doc_id array<bigint>, held_out array<boolean>, scores array<double>, "
-                                "bounds array<int>, words binary, keys array<bigint>, learned array<int>")
-                    .withColumn("slice", F.monotonically_increasing_id()), "text-slices")
+        out = []
+        for row in batch.select(["held_out", "bounds", "words", "pieces", "sizes"]).to_pylist():
+            ids, bounds = spelled(row, end)
+            logs = attention.score(model, tables.value, slot[ids], bounds, closing) + within[ids]
+            out.append(np.add.reduceat(logs, bounds[:-1]) / np.log(10))
+        kept = ("slice", "doc_id", "held_out", "bounds", "words")
+        return {k: batch.column(k) for k in kept} | {"scores": lists(out, pa.float64())}
+
+    rated = map_batches(slices.drop("keys", "learned"), scored, "slice bigint, doc_id array<bigint>, held_out array<boolean>, "
+                        "bounds array<int>, words binary, scores array<double>")
     words = slices.select("slice", F.posexplode(F.arrays_zip("keys", "learned")).alias("at", "word")).select(
         "slice", "at", F.col("word.keys").alias("key"), F.col("word.learned").alias("learned"))
     totals = stored(words.groupBy("key").agg(F.sum("learned").alias("n")).where("n > 0"), "word-counts")
-    ends = learning.count()
     distinct, tokens = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = distinct + (ends > 0), tokens + ends
     known = words.join(totals, "key").groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("known"))
@@ -140,7 +177,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
         kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return {k: pa.array(x, t) for (k, x), t in zip(out.items(), kinds)}
 
-    return map_batches(slices.join(known, "slice", "left").select("doc_id", "held_out", "scores", "bounds", "words", "known"),
+    return map_batches(rated.join(known, "slice", "left").select("doc_id", "held_out", "scores", "bounds", "words", "known"),
                        based, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
                        ).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                                 "base_score", "score")
