@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -67,8 +69,7 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
     encoder = Encoder(spark.sparkContext.broadcast(ranks))
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), "text")
 
-    def sliced(batch: pa.RecordBatch) -> dict:
-        out = {k: [] for k in ("doc_id", "held_out", "bounds", "words", "keys", "learned", "pieces", "sizes")}
+    def sliced(batch: pa.RecordBatch) -> Iterator[dict]:
         for first, data, cuts in text_slices(batch.column(2)):
             starts, ends, rows = word_spans(data, cuts)
             keys, at, name = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
@@ -77,13 +78,11 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
             part = batch.slice(first, len(rows) - 1)
             held = np.array(part.column(1).to_pylist(), bool)
             learned = np.bincount(name[~np.repeat(held, np.diff(rows))], minlength=len(keys))
-            values = (part.column(0).to_pylist(), held, rows, name.astype(np.int32).tobytes(), keys.view(np.int64), learned,
-                      pieces.tobytes(), sizes.astype(np.int32).tobytes())
-            for k, x in zip(out, values):
-                out[k].append(x)
-        kinds = {"held_out": pa.bool_(), "bounds": pa.int32(), "keys": pa.int64(), "learned": pa.int32()}
-        return {k: lists(x, kinds[k]) if k in kinds else pa.array(x, pa.list_(pa.int64()) if k == "doc_id" else pa.binary())
-                for k, x in out.items()}
+            # Sent slice by slice, so that no task holds those of a whole batch.
+            yield {"doc_id": pa.array([part.column(0).to_pylist()], pa.list_(pa.int64())), "held_out": lists([held], pa.bool_()),
+                   "bounds": lists([rows], pa.int32()), "words": [name.astype(np.int32).tobytes()],
+                   "keys": lists([keys.view(np.int64)], pa.int64()), "learned": lists([learned], pa.int32()),
+                   "pieces": [pieces.tobytes()], "sizes": [sizes.astype(np.int32).tobytes()]}
 
     # One row per slice of texts. Each distinct word of it is split into subwords, and meets the counts of other slices, once.
     slices = stored(map_batches(documents, sliced, "doc_id array<bigint>, held_out array<boolean>, bounds array<int>, "
@@ -138,14 +137,13 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
         model = {k: x.reshape(v.shape).astype(np.float32)
                  for (k, v), x in zip(model.items(), np.split(found["weight"].to_numpy(), cuts))}
 
-    def scored(batch: pa.RecordBatch) -> dict:
-        out = []
-        for row in batch.select(["held_out", "bounds", "words", "pieces", "sizes"]).to_pylist():
-            ids, bounds = spelled(row, end)
+    def scored(batch: pa.RecordBatch) -> Iterator[dict]:
+        for i in range(batch.num_rows):
+            part = batch.slice(i, 1)
+            ids, bounds = spelled(part.to_pylist()[0], end)
             logs = attention.score(model, tables.value, slot[ids], bounds, closing) + within[ids]
-            out.append(np.add.reduceat(logs, bounds[:-1]) / np.log(10))
-        kept = ("slice", "doc_id", "held_out", "bounds", "words")
-        return {k: batch.column(k) for k in kept} | {"scores": lists(out, pa.float64())}
+            kept = {k: part.column(k) for k in ("slice", "doc_id", "held_out", "bounds", "words")}
+            yield kept | {"scores": lists([np.add.reduceat(logs, bounds[:-1]) / np.log(10)], pa.float64())}
 
     rated = map_batches(slices.drop("keys", "learned"), scored, "slice bigint, doc_id array<bigint>, held_out array<boolean>, "
                         "bounds array<int>, words binary, scores array<double>")

@@ -31,13 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
-    """Apply ``rows`` (a batch to a dict of columns) to every Arrow batch."""
+def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict | Iterator[dict]], schema: str) -> DataFrame:
+    """Apply ``rows`` (a batch to a dict of columns, or to several such dicts in turn) to every Arrow batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(rows(batch))
+                made = rows(batch)
+                for part in [made] if isinstance(made, dict) else made:
+                    yield pa.RecordBatch.from_pydict(part)
 
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
