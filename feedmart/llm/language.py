@@ -19,6 +19,8 @@ from feedmart.session import ship_package
 EVERY = 128
 #: Turns in which all tasks learn side by side before their weights are averaged.
 TURNS = 4
+#: Counts of up to so many words are sent to all tasks.
+FREQUENT = 1 << 19
 
 
 def subwords(encoder: Encoder, opens: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +52,21 @@ def spelled(row: dict, end: int, learning: bool = False) -> tuple[np.ndarray, np
     return ids, after[bounds + np.arange(len(bounds))]
 
 
+def frequent_words(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys and counts of the most frequent words, ``FREQUENT`` at most, and one closing entry that is no word's."""
+    digits = F.length(F.bin("n"))
+    room, least = FREQUENT, 99
+    for length, n in sorted(map(tuple, totals.groupBy(digits).count().collect()), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        least = length
+    found = totals.where(digits >= least).toArrow()
+    keys, counts = found["key"].to_numpy(), found["n"].to_numpy()
+    order = np.argsort(keys)
+    return np.append(keys[order], np.iinfo(np.int64).max), np.append(counts[order], 0)
+
+
 def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, extra: float = 0.1) -> DataFrame:
     """``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score`` for each row of ``documents``.
 
@@ -137,45 +154,44 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
         model = {k: x.reshape(v.shape).astype(np.float32)
                  for (k, v), x in zip(model.items(), np.split(found["weight"].to_numpy(), cuts))}
 
-    def scored(batch: pa.RecordBatch) -> Iterator[dict]:
-        for i in range(batch.num_rows):
-            part = batch.slice(i, 1)
-            ids, bounds = spelled(part.to_pylist()[0], end)
-            logs = attention.score(model, tables.value, slot[ids], bounds, closing) + within[ids]
-            kept = {k: part.column(k) for k in ("slice", "doc_id", "held_out", "bounds", "words")}
-            yield kept | {"scores": lists([np.add.reduceat(logs, bounds[:-1]) / np.log(10)], pa.float64())}
-
-    rated = map_batches(slices.drop("keys", "learned"), scored, "slice bigint, doc_id array<bigint>, held_out array<boolean>, "
-                        "bounds array<int>, words binary, scores array<double>")
-    words = slices.select("slice", F.posexplode(F.arrays_zip("keys", "learned")).alias("at", "word")).select(
-        "slice", "at", F.col("word.keys").alias("key"), F.col("word.learned").alias("learned"))
-    totals = stored(words.groupBy("key").agg(F.sum("learned").alias("n")).where("n > 0"), "word-counts")
+    words = slices.select(F.explode(F.arrays_zip("keys", "learned")).alias("word")).where("word.learned > 0")
+    totals = stored(words.groupBy(F.col("word.keys").alias("key")).agg(F.sum("word.learned").alias("n")), "word-counts")
     distinct, tokens = totals.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     distinct, tokens = distinct + (ends > 0), tokens + ends
-    known = words.join(totals, "key").groupBy("slice").agg(F.collect_list(F.struct("at", "n")).alias("known"))
+    floor = float(np.log10(tokens + extra * (distinct + 1)))
+    frequent = spark.sparkContext.broadcast(frequent_words(totals))
 
-    def based(batch: pa.RecordBatch) -> dict:
-        out = {k: [] for k in ("doc_id", "held_out", "n_tokens", "n_known", "base_score", "score")}
+    def scored(batch: pa.RecordBatch) -> Iterator[dict]:
+        known, times = frequent.value
         for i in range(batch.num_rows):
-            doc, held_rows, scores, bounds, words, found = (x[i] for x in batch.columns)
-            bounds = bounds.values.to_numpy()
-            name = np.frombuffer(words.as_py(), np.int32)
-            count = np.zeros(int(name.max(initial=-1)) + 1)
-            if found.is_valid:
-                count[found.values.field(0).to_numpy()] = found.values.field(1).to_numpy()
-            count = count[name]
-            logs = np.append(0, np.cumsum(np.log10(count + extra)))
-            seen = np.append(0, np.cumsum(count > 0))
+            part = batch.slice(i, 1)
+            row = part.drop_columns(["keys"]).to_pylist()[0]
+            ids, starts = spelled(row, end)
+            logs = attention.score(model, tables.value, slot[ids], starts, closing) + within[ids]
+            keys, name = part.column("keys").flatten().to_numpy(), np.frombuffer(row["words"], np.int32)
+            at = np.searchsorted(known, keys)
+            found = known[at] == keys
+            base = np.append(0, np.cumsum(np.log10(np.where(found, times[at], 0) + extra)[name]))
+            seen, bounds = np.append(0, np.cumsum(found[name])), np.array(row["bounds"])
+            other = np.flatnonzero(~found[name])
             n = np.diff(bounds) + 1
-            floor = np.log10(tokens + extra * (distinct + 1))
-            values = (doc.as_py(), held_rows.as_py(), n, np.diff(seen[bounds]) + (ends > 0),
-                      np.diff(logs[bounds]) + np.log10(ends + extra) - n * floor, scores.values.to_numpy())
-            for k, x in zip(out, values):
-                out[k].extend(x)
-        kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-        return {k: pa.array(x, t) for (k, x), t in zip(out.items(), kinds)}
-
-    return map_batches(rated.join(known, "slice", "left").select("doc_id", "held_out", "scores", "bounds", "words", "known"),
-                       based, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
-                       ).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
-                                "base_score", "score")
+            yield {"slice": part.column("slice"), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
+                   "n_tokens": lists([n], pa.int64()), "n_known": lists([np.diff(seen[bounds]) + (ends > 0)], pa.int64()),
+                   "base_score": lists([np.diff(base[bounds]) + np.log10(ends + extra) - n * floor], pa.float64()),
+                   "score": lists([np.add.reduceat(logs, starts[:-1]) / np.log(10)], pa.float64()),
+                   "key": lists([keys[name[other]]], pa.int64()),
+                   "at": lists([np.searchsorted(bounds, other, "right") - 1], pa.int32())}
+
+    # Frequent words are looked up on the spot. Only the others, counted as unseen at first, are joined.
+    columns = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"]
+    rated = stored(map_batches(slices.drop("learned"), scored, "slice bigint, doc_id array<bigint>, held_out array<boolean>, "
+                               "n_tokens array<bigint>, n_known array<bigint>, base_score array<double>, score array<double>, "
+                               "key array<bigint>, at array<int>"), "rated-slices")
+    more = (rated.select("slice", F.explode(F.arrays_zip("key", "at")).alias("word"))
+            .select("slice", "word.at", "word.key").join(totals, "key").groupBy("slice", "at")
+            .agg(F.count("*").alias("found"), F.sum(F.log10((F.col("n") + extra) / extra)).alias("gain")))
+    return (rated.select("slice", F.posexplode(F.arrays_zip(*columns)).alias("at", "text")).join(more, ["slice", "at"], "left")
+            .select("text.doc_id", "text.held_out", "text.n_tokens",
+                    (F.col("text.n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
+                    F.lit(tokens).cast("long").alias("train_tokens"),
+                    (F.col("text.base_score") + F.coalesce("gain", F.lit(0.0))).alias("base_score"), "text.score"))
