@@ -16,6 +16,7 @@ number of queues at or below the sequence length.
 from __future__ import annotations
 
 import base64
+import json
 import zlib
 from collections import defaultdict
 
@@ -41,20 +42,25 @@ def read_ranks(spark, path: str) -> dict[bytes, int]:
             (line["value"].split() for line in spark.read.text(path).toLocalIterator() if line["value"])}
 
 
+def read_added(spark, path: str) -> dict[str, int]:
+    """Tokens that a tokenizer file (JSON) adds to its vocabulary, and their ids. Texts may hold them."""
+    return {x["content"]: x["id"] for x in json.loads(spark.read.text(path, wholetext=True).first()["value"])["added_tokens"]}
+
+
 class Encoder:
-    """Byte-pair encoder that is built once per worker from the broadcast ranks."""
+    """Byte-pair encoder that is built once per worker from the broadcast ranks and the added tokens."""
 
-    def __init__(self, ranks):
-        self.ranks = ranks
+    def __init__(self, ranks, added: dict[str, int] | None = None):
+        self.ranks, self.added = ranks, added or {}
         self.made = None
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "made": None}
+        return {"ranks": self.ranks, "added": self.added, "made": None}
 
     def ids(self, text: str | None) -> np.ndarray:
         if self.made is None:
-            self.made = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks.value, special_tokens={})
-        return self.made.encode_to_numpy(text or "", disallowed_special=())
+            self.made = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=self.ranks.value, special_tokens=self.added)
+        return self.made.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
 
 
 def tokenised(documents: DataFrame, encoder: Encoder, end: int) -> DataFrame:
@@ -89,9 +95,11 @@ def pack(documents: DataFrame, ranks_file: str, length: int = 2048, end: int = 1
     and, if ``with_ids``, the piece's token ``ids``. A document is its text's ids
     and ``end``; a null or empty text is ``end`` alone. Sequences hold at most
     ``length`` ids. Repeated rows are packed like other rows. An empty table gives no piece.
+    The tokenizer's JSON file lies beside ``ranks_file`` (``.tiktoken``) and names the added tokens.
     """
     spark = documents.sparkSession
-    encoder = Encoder(spark.sparkContext.broadcast(read_ranks(spark, ranks_file)))
+    encoder = Encoder(spark.sparkContext.broadcast(read_ranks(spark, ranks_file)),
+                      read_added(spark, ranks_file.removesuffix(".tiktoken") + ".json"))
     tokens = tokenised(documents, encoder, end)
     parts = tokens.groupBy("task", "source").agg(F.sum("n").alias("n"))
     total = tokens.agg(F.sum("n")).first()[0] or 0
