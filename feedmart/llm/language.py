@@ -15,9 +15,7 @@ from feedmart.llm.tables import counted, lists, map_batches, stored
 from feedmart.llm.words import _LOWER, text_slices, word_hashes, word_spans
 from feedmart.session import ship_package
 
-#: One of so many windows is learned from, spread evenly over all texts.
-EVERY = 128
-#: Turns in which all tasks learn side by side before their weights are averaged.
+#: Turns in which all tasks learn side by side before their weights are averaged. Each takes its share of all windows.
 TURNS = 4
 #: Counts of up to so many words are sent to all tasks.
 FREQUENT = 1 << 19
@@ -125,31 +123,28 @@ def score_documents(documents: DataFrame, held_out: Column, ranks_file: str, ext
 
     shares = attention.shares_of(counted(texts, pairs, attention.SLOTS ** 2).reshape(attention.SLOTS, -1))
 
-    def drawn(batch: pa.RecordBatch) -> dict:
-        out = []
-        for row in batch.to_pylist():
-            ids, bounds = spelled(row, end, learning=True)
-            places, _ = attention.windows(bounds)
-            places = places[np.arange(len(places)) % EVERY == min(EVERY // 2, len(places) - 1)]
-            stop = bounds[np.searchsorted(bounds, places[:, 0], "right")]
-            targets = np.where(places < stop[:, None], slot[ids[np.minimum(places, len(ids) - 1)]], -1)
-            out.append(np.column_stack([attention.before_each(slot[ids], bounds, closing)[places[:, 0]], targets]))
-        return {"slots": lists(list(np.concatenate(out)), pa.int32())}
-
-    samples = stored(map_batches(texts.where(F.exists("held_out", lambda x: ~x)), drawn, "slots array<int>"), "windows")
+    lessons = texts.where(F.exists("held_out", lambda x: ~x))
     model, tables = attention.new_model(), spark.sparkContext.broadcast(shares)
     for turn in range(TURNS):
 
-        def learn(batch: pa.RecordBatch, turn=turn, model=model) -> dict:
-            rows = batch.column(0).flatten().to_numpy().reshape(-1, attention.WINDOW + 1)
-            trained = attention.train(model, tables.value, rows, rate=0.01 / (1 + turn))
-            return {"n": [len(rows)], "weights": lists([np.concatenate([trained[k].ravel() for k in model])], pa.float32())}
-
-        found = (map_batches(samples, learn, "n bigint, weights array<float>")
+        def learn(batches: Iterator[pa.RecordBatch], turn=turn, model=model) -> Iterator[pa.RecordBatch]:
+            n = 0
+            for batch in batches:
+                for i in range(batch.num_rows):
+                    ids, bounds = spelled(batch.slice(i, 1).to_pylist()[0], end, learning=True)
+                    rows = attention.lessons(slot[ids], bounds, closing, turn, TURNS)
+                    if len(rows):
+                        model = attention.train(model, tables.value, rows, rate=0.01 / (1 + turn))
+                        n += len(rows)
+            if n:
+                yield pa.RecordBatch.from_pydict({
+                    "n": pa.array([n]), "weights": lists([np.concatenate([x.ravel() for x in model.values()])], pa.float32())})
+
+        found = (lessons.mapInArrow(learn, "n bigint, weights array<float>")
                  .select("n", F.posexplode("weights").alias("at", "weight"))
                  .groupBy("at").agg((F.sum(F.col("weight") * F.col("n")) / F.sum("n")).alias("weight")).orderBy("at").toArrow())
         if not found.num_rows:
-            break
+            continue
         cuts = np.cumsum([v.size for v in model.values()])[:-1]
         model = {k: x.reshape(v.shape).astype(np.float32)
                  for (k, v), x in zip(model.items(), np.split(found["weight"].to_numpy(), cuts))}
