@@ -7,6 +7,10 @@ interval with a common prefix. The widest interval in which a suffix has an
 earlier member gives the copy to compare with, and the ranks of the halves give
 the length of their common prefix. Suffixes that are unique drop out, so
 turns get smaller and end with the longest repeat.
+
+The copy in the widest interval need not be the one that agrees longest. So the
+shortest runs with enough words are also compared by themselves: those that
+begin and those that end at each line. Together they cover every repeated run.
 """
 
 from __future__ import annotations
@@ -77,13 +81,41 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
             .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")))
 
 
+def shortest_runs(documents: DataFrame, least_words: int) -> DataFrame:
+    """Repeated runs of two or more lines that have ``least_words`` words, but not without their first or last line.
+
+    Like ``repeated_runs``. Blank lines count only by their number, and no run begins or ends with one.
+    """
+    order = Window.partitionBy(*DOC).orderBy("line")
+    lines = (documents.where("doc_id is not null and text is not null")
+             .select(F.col("doc_id").cast("long").alias("doc_id"), _text_id().alias("text_id"), "text").dropDuplicates(DOC)
+             .select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "words"))
+             .select(*DOC, "line", F.xxhash64("words").alias("name"), F.regexp_count("words", F.lit(WORD)).alias("n")).where("n > 0")
+             .withColumn("after", F.sum("n").over(order)).withColumn("before", F.col("after") - F.col("n")))
+    # Each line has a word, so no such run has more than ``least_words`` lines with words.
+    near = F.collect_list(F.struct("line", "name", "before", "after"))
+    ahead = F.filter(near.over(order.rowsBetween(0, least_words - 1)), lambda x: x["before"] - F.col("before") < least_words)
+    behind = F.filter(near.over(order.rowsBetween(1 - least_words, 0)), lambda x: F.col("after") - x["after"] < least_words)
+    first, last = F.col("run")[0], F.element_at("run", -1)
+    runs = (lines.select(*DOC, ahead.alias("ahead"), behind.alias("behind"))
+            .select(*DOC, F.explode(F.array_distinct(F.array("ahead", "behind"))).alias("run"))
+            .where((F.size("run") > 1) & (last["after"] - first["before"] >= least_words))
+            .select(*DOC, first["line"].alias("line"), (last["line"] - first["line"] + 1).alias("length"),
+                    F.xxhash64(F.transform("run", lambda x: F.struct(x["name"], x["line"] - first["line"]))).alias("key")).distinct())
+    copies = (runs.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "line")).alias("first"))
+              .where("n > 1").drop("n"))
+    return (runs.join(copies, "key").where(F.col("first") < F.struct(*DOC, "line"))
+            .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")))
+
+
 def without_repeated_lines(documents: DataFrame, least_words: int = 10) -> DataFrame:
     """``row`` (the document's columns), its ``kept`` text and how many lines went (``n_removed``).
 
     Later copies of runs with at least ``least_words`` words are deleted; the
     first copy stays. Null and empty texts, and rows without a doc_id, stay as they are.
     """
-    runs = repeated_runs(documents).toDF("of_doc", "of_text", "runs")
+    runs = (repeated_runs(documents).unionByName(shortest_runs(documents, least_words)).groupBy(*DOC)
+            .agg(F.flatten(F.collect_list("runs")).alias("runs")).toDF("of_doc", "of_text", "runs"))
     lines = F.split("row.text", "\n")
     heavy = F.filter("runs", lambda run: F.regexp_count(F.array_join(F.slice(
         lines, run["line"] + 1, run["length"]), "\n"), F.lit(WORD)) >= least_words)
