@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.llm import language, line_runs, mixing, neighbours, packing, passages, quality, rules, similar, warc
-from feedmart.llm.tables import read_table
+from feedmart.llm import (
+    alignment, bins, clusters, language, line_runs, mixing, neighbours, packing, passages, quality, rules, similar, warc)
+from feedmart.llm.tables import map_batches, read_table
 
 #: Score from which a document counts as good.
 GOOD = 0.7
@@ -21,7 +25,11 @@ def held_out(parts: int, part: int):
 
 def ranks_file() -> str:
     """The token ranks in the tokenizer folder that the environment names."""
-    return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), "byte_bpe_50k.tiktoken")
+    return _tokenizer_file("byte_bpe_50k.tiktoken")
+
+
+def _tokenizer_file(name: str) -> str:
+    return "file://" + os.path.join(os.path.abspath(os.environ["TOKENIZER_DIR"]), name)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,3 +90,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_probability(spark: SparkSession, folder: str) -> DataFrame:
     """The log probability of every document under a word count model and the attention model."""
     return language.score_documents(read_table(spark, folder, "documents"), held_out(10, 0), ranks_file())
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary align in every document."""
+    return alignment.alignment_statistics(read_table(spark, folder, "documents"), ranks_file(), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster among 40, with the clusters' inertia."""
+    return clusters.cluster_report(read_table(spark, folder, "embeddings"))
+
+
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in as few sequences of 1024 tokens as best fit needs."""
+    pieces = bins.pack_best_fit(read_table(spark, folder, "documents"), ranks_file())
+    columns = pieces.columns[:-1]
+
+    def checked(batch: pa.RecordBatch) -> dict:
+        ids = batch.column(len(columns))
+        ends = ids.offsets.to_numpy()
+        values = ids.values.to_numpy().astype("<u4")
+        sums = np.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], np.int64)
+        return dict(zip(columns, batch.columns)) | {"ids_crc32": pa.array(sums)}
+
+    return map_batches(pieces, checked, "doc_id bigint, piece int, start bigint, length bigint, sequence_id bigint, offset bigint, "
+                                        "ids_crc32 bigint")
