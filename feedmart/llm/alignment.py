@@ -94,8 +94,9 @@ def overlaps(ids: list[np.ndarray], counts: list[np.ndarray], sizes: list[np.nda
         doc.append(np.repeat(np.arange(len(count)), count))
         ends = np.cumsum(size[side])
         start.append(np.append(0, ends[:-1])[:len(ends)])
-        frames.append(pd.DataFrame({"doc": doc[-1], "at": start[-1], "token": np.arange(len(ends))}, copy=False))
-    cover = [pd.merge_asof(frames[i][["doc", "at"]], frames[1 - i], on="at", by="doc")["token"].to_numpy(np.int64) for i in (0, 1)]
+        # The document is the key's upper part. It begins with a token on both sides, so no cover comes from another one.
+        frames.append(pd.DataFrame({"key": (doc[-1] << 40) + start[-1], "token": np.arange(len(ends))}, copy=False))
+    cover = [pd.merge_asof(frames[i][["key"]], frames[1 - i], on="key")["token"].to_numpy(np.int64) for i in (0, 1)]
     return Overlaps(ids, doc, start, cover, [start[1 - i][cover[i]] == start[i] for i in (0, 1)])
 
 
