@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON as its standard has it: double quotes only, and no NaN or Infinity.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Variant type names that count as JSON numbers.
 NUMERIC_VARIANT_TYPES = r"^(TINYINT|SMALLINT|INT|INTEGER|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def strip_space(text: Column) -> Column:
-    """Text without leading and trailing whitespace (spaces, tabs, line breaks), as JSON allows."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
-
-
 def parse_json_object(text: Column, members: str) -> Column:
     """Top-level ``members`` of the text (a DDL list of fields) when it is exactly one complete JSON object, else NULL.
 
@@ -27,10 +24,9 @@ def parse_json_object(text: Column, members: str) -> Column:
     however it is made up. Only the named members are kept, so a body may be
     larger than a VARIANT.
     """
-    inside = F.from_json(F.concat(F.lit('{"d":'), text, F.lit(',"end":true}')), f"d struct<{members}>, end boolean")
-    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<end boolean>>")
-    return F.when(strip_space(F.substring(text, 1, 1000)).startswith("{") & inside["end"] & inside["d"].isNotNull()
-                  & (F.size(alone) == 1), inside["d"])
+    inside = F.from_json(F.concat(F.lit('{"d":'), text, F.lit(',"end":true}')), f"d struct<{members}>, end boolean", STRICT)
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<end boolean>>", STRICT)
+    return F.when(text.rlike(r"\A\s*\{") & inside["end"] & inside["d"].isNotNull() & (F.size(alone) == 1), inside["d"])
 
 
 def member(v: Column, path: str) -> Column:

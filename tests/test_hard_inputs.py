@@ -18,8 +18,10 @@ FORECAST = ('{"location":{"name":"A","country":"B","localtime":"2024-11-01 1:05"
 
 def bodies(good):
     broken = {"twice": good + good, "trailing": good + " oops }", "member": good + ',"a":1', "wrapped": good + ',"end":true} {}',
-              "cut": good[:-1], "html": "<html></html>", "list": f"[{good}]", "text": '"x"', "empty": "", "pair": f"{good},{good}"}
-    return {"plain": good, "spaced": f" \n{good}\t", "large": '{"filler":"' + "x" * 17_000_000 + '",' + good[1:]}, broken
+              "cut": good[:-1], "html": "<html></html>", "list": f"[{good}]", "text": '"x"', "empty": "", "pair": f"{good},{good}",
+              "single quotes": good.replace('"', "'"), "one single quote": good.replace('"quotes"', "'quotes'").replace('"current"', "'current'"),
+              **{x: '{"other":' + x + "," + good[1:] for x in ("NaN", "Infinity", "-Infinity")}}
+    return {"plain": good, "spaced": f" \n{good}\t", "far": " " * 2000 + good, "large": '{"filler":"' + "x" * 17_000_000 + '",' + good[1:]}, broken
 
 
 @pytest.mark.parametrize("feed", ["rates", "forecasts"])
