@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,6 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
-def stamp_load_time(rows, column: str = "loaded_at"):
-    """Add the load time as a zone-free timestamp in UTC (sessions run in UTC)."""
-    return rows.withColumn(column, F.current_timestamp().cast("timestamp_ntz"))
+def load_time(at: dt.datetime | None = None) -> Column:
+    """The time of a load, in UTC and without a zone: ``at``, or now."""
+    return F.lit(at or dt.datetime.now(dt.UTC).replace(tzinfo=None)).cast("timestamp_ntz")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedmart.operators import keys as key_ops
 from feedmart.operators import quality as quality_ops
 from feedmart.operators import signals as signal_ops
+from feedmart.operators.shapes import payload_shape_changes as payload_shapes
 from feedmart.plans import files as file_plans
 from feedmart.plans import ingest as ingest_plans
 from feedmart.plans import loads as load_plans
@@ -66,6 +67,12 @@ def mart_costs_usd(spark: SparkSession, tables_dir: str, currency: str = "RUB")
                                      read_table(spark, tables_dir, "currency_data"), currency)
 
 
+def mart_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that the stored dm_orders splits over several spellings."""
+    configure(spark)
+    return mart_plans.mart_name_variants(read_table(spark, tables_dir, "dm_orders"))
+
+
 def mart_fact_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-date fact totals beside mart totals."""
     configure(spark)
@@ -106,6 +113,12 @@ def rate_signal_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signal_ops.rate_signal_history(read_table(spark, tables_dir, "currency_data"))
 
 
+def rate_snapshot_load(spark: SparkSession, tables_dir: str, at: dt.datetime | None = None) -> DataFrame:
+    """The current rates as appended to a new snapshot table, stamped with the load's time."""
+    configure(spark)
+    return load_plans.snapshot_rates(spark, read_table(spark, tables_dir, "currency_data"), fresh_path(spark, "currency2"), at)
+
+
 def currency_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule violations of the stored rate table; offending rows are set aside in a quarantine folder."""
     configure(spark)
@@ -186,6 +199,12 @@ def forecast_payload_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_plans.forecast_payload_audit(_forecasts(spark, tables_dir))
 
 
+def payload_shape_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and week, members of the services' responses that appeared, vanished or changed type."""
+    configure(spark)
+    return payload_shapes(rates=_rates(spark, tables_dir), forecasts=_forecasts(spark, tables_dir))
+
+
 def rates_ingest_all_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every run's rates under the whole-run discard rule; bad payloads are quarantined."""
     configure(spark)

@@ -8,12 +8,17 @@ Each job takes the four input DataFrames (``f_orders``, ``d_cities``,
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.time import cast_date
 from feedmart.operators.mart import MART_COLUMNS, MART_DDL, MART_GROUP_KEYS, buy_date, filter_days, orders_mart, pre_aggregate
+from feedmart.plans.loads import read_stored
+from feedmart.sinks.appends import append_rows
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
 
@@ -62,6 +67,98 @@ def full_rebuild(spark: SparkSession, orders: DataFrame, cities: DataFrame, prod
     return read_mart(spark, path)
 
 
+def _mark(*columns: str) -> Column:
+    """A checksum of columns that tells NULLs from values and from each other."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+
+
+def _marks(rows: DataFrame, key: str, mark: Column) -> DataFrame:
+    """Per ``key``, one checksum of all its rows, whatever their order: ``of_<key>, <key>_mark``."""
+    return (rows.withColumn("mark", mark.cast("decimal(20,0)")).groupBy(F.col(key).alias(f"of_{key}"))
+            .agg(F.sum("mark").alias("marks"), F.count("*").alias("rows"))
+            .select(f"of_{key}", F.xxhash64("marks", "rows").alias(f"{key}_mark")))
+
+
+def date_marks(orders: DataFrame, cities: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``buy_date, mark``: a checksum of each date's orders and of the dimension rows that they join.
+
+    It doesn't depend on the order of rows, and only numbers are joined.
+    """
+    of_city = _marks(cities.select("id", "city_name"), "id", _mark("city_name")).toDF("home", "home_mark")
+    of_customer = customers.join(of_city, F.col("city_id") == F.col("home"), "left").select(
+        F.col("id").alias("customer_id"), _mark("customer_name", "bank_account", "home_mark").alias("own"))
+    facts = pre_aggregate(orders.select("buy_time", "city_id", "product_id", "customer_id", "amount", "costs"))
+    for key, marks in (("city_id", _marks(cities.select(F.col("id").alias("city_id"), "city_name"), "city_id", _mark("city_name"))),
+                       ("product_id", _marks(products.select(F.col("id").alias("product_id"), "product_name"), "product_id",
+                                             _mark("product_name"))),
+                       ("customer_id", _marks(of_customer, "customer_id", F.col("own")))):
+        facts = facts.join(marks, F.col(key) == F.col(f"of_{key}"), "left")
+    whole = _mark("amount_sum", "costs_sum", "lines", "city_id_mark", "product_id_mark", "customer_id_mark").cast("decimal(20,0)")
+    return facts.groupBy("buy_date").agg(F.sum(whole).cast("string").alias("mark"))
+
+
+def refresh(spark: SparkSession, orders: DataFrame, cities: DataFrame, products: DataFrame, customers: DataFrame,
+            path: str) -> list[dt.date]:
+    """Rebuild just the dates of dm_orders whose inputs have changed since the last refresh; returns those dates.
+
+    The checksums of each date's inputs are kept beside the table, in
+    ``_marks``. They are written after the dates, so a refresh that was stopped
+    is done again, with the same result. The first refresh builds every date;
+    dates that have lost all orders are cleared.
+    """
+    marks_path = f"{path}/_marks"
+    now = dict(map(tuple, date_marks(orders, cities, products, customers).collect()))  # one row per calendar date
+    stored = read_stored(spark, marks_path, "version BIGINT, buy_date DATE, mark STRING")
+    known, version = {}, 0
+    if stored is not None:
+        last = stored.groupBy("buy_date").agg(F.max(F.struct("version", "mark")).alias("last")).collect()
+        known, version = {r.buy_date: r.last.mark for r in last}, max([0, *(r.last.version for r in last)])
+    changed = sorted(day for day, mark in now.items() if known.get(day) != mark)
+    emptied = sorted(day for day, mark in known.items() if mark is not None and day not in now)
+    if changed or emptied:
+        days = changed or emptied
+        late = filter_days(orders, days[0], days[-1]).where(buy_date().isin(days))
+        replace_partitions(spark, orders_mart(late, cities, products, customers), path, MART_DDL, "buy_date", emptied)
+        rows = [(version + 1, day, now.get(day)) for day in [*changed, *emptied]]
+        append_rows(spark.createDataFrame(rows, "version bigint, buy_date date, mark string").coalesce(1), marks_path)
+    return sorted([*changed, *emptied])
+
+
+def refresh_report(spark: SparkSession, path: str, refreshed: list[dt.date]) -> DataFrame:
+    """Per date of dm_orders: whether it was ``refreshed``, its number of rows and its totals."""
+    return read_mart(spark, path).groupBy("buy_date").agg(
+        F.count("*").alias("mart_rows"), F.sum("total_amount").alias("total_amount"),
+        F.sum("total_costs").cast("decimal(28,2)").alias("total_costs")).select(
+        "buy_date", F.col("buy_date").isin(refreshed).alias("refreshed"), "mart_rows", "total_amount", "total_costs")
+
+
+NAME_COLUMNS = ("order_city_name", "product_name", "customer_name", "customer_city_name")
+
+
+def mart_name_variants(stored: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
+    """Names that the ``stored`` dm_orders holds in several spellings, with the rows and costs booked under each.
+
+    Spellings belong together if they are equal in composed Unicode, lower case
+    and single inner spaces. NULL names are left out.
+    """
+    named = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("spelling")) for c in columns]))
+    spellings = (stored.select(named.alias("name"), "total_costs").where("name.spelling is not null")
+                 .groupBy("name.column_name", "name.spelling")
+                 .agg(F.count("*").alias("mart_rows"), F.sum("total_costs").cast("decimal(38,2)").alias("total_costs")))
+
+    @F.pandas_udf("string")
+    def composed(names: pd.Series) -> pd.Series:
+        return names.map(lambda x: unicodedata.normalize("NFC", x))
+
+    # Spark has no function for composed Unicode; plain ASCII doesn't need one.
+    plain = F.when(F.col("spelling").rlike(r"\A\p{ASCII}*\z"), F.col("spelling")).otherwise(composed("spelling"))
+    key = F.regexp_replace(F.regexp_replace(F.lower(plain), r"(?U)\A\s+|\s+\z", ""), r"(?U)\s+", " ")
+    spellings = spellings.withColumn("name_key", key)
+    shared = spellings.groupBy("column_name", "name_key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    return spellings.join(shared, ["column_name", "name_key"]).select(
+        "column_name", "spelling", "name_key", "mart_rows", "total_costs")
+
+
 def mart_fact_reconcile(orders: DataFrame, cities: DataFrame, products: DataFrame,
                         customers: DataFrame) -> DataFrame:
     """Per date: fact rows and totals beside the totals the mart reports.

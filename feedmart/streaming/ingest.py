@@ -10,10 +10,13 @@ which suits a scheduled run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.operators import payloads as P
+from feedmart.plans.loads import read_stored
 
 RATE_PAYLOAD_DDL = ("payload_id BIGINT, run_id BIGINT, requested_date DATE, fetched_at TIMESTAMP_NTZ, "
                     "http_status INT, body STRING")
@@ -25,9 +28,6 @@ FORECAST_ROW_DDL = ("payload_id BIGINT, run_id BIGINT, request_city STRING, day_
                     "country STRING, local_time TIMESTAMP_NTZ, current_temp_c DOUBLE, forecast_date DATE, "
                     "forecast_temp_c DOUBLE, wind_speed_kph DOUBLE, condition STRING")
 
-# State for the per-payload deduplication lives in RocksDB, off the JVM heap.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def landed_stream(spark: SparkSession, landing_dir: str, ddl: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Newly landed Parquet files as a stream; a batch takes all of them unless their number is limited."""
@@ -37,42 +37,54 @@ def landed_stream(spark: SparkSession, landing_dir: str, ddl: str, max_files_per
     return reader.parquet(landing_dir)
 
 
-def _run(queries) -> None:
-    for q in queries:
-        q.awaitTermination()
-    for q in queries:
-        if q.exception() is not None:
-            raise q.exception()
+def append_new_payloads(rows: DataFrame, path: str) -> None:
+    """Append the ``rows`` whose payload is not stored yet, one partition per day of fetching.
 
-
-def _sink(rows: DataFrame, path: str, checkpoint: str):
-    return (rows.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(path))
+    A payload's rows go into one file, so a write that stops halfway leaves whole payloads only.
+    """
+    days = [r[0] for r in rows.select("fetched_on").distinct().collect()]  # at most the days of the calendar
+    stored = read_stored(rows.sparkSession, path, "payload_id BIGINT, fetched_on DATE")
+    if stored is not None:
+        known = stored.where(F.col("fetched_on").isin(days)).select("fetched_on", "payload_id").distinct()
+        rows = rows.join(known, ["fetched_on", "payload_id"], "left_anti")
+    rows.repartition("fetched_on", "payload_id").write.mode("append").partitionBy("fetched_on").parquet(path)
+
+
+def _ingest(payloads: DataFrame, parse: Callable[[DataFrame], DataFrame], rows: Callable[[DataFrame], DataFrame], is_bad: Column,
+            about: str, sink_path: str, checkpoint_dir: str, quarantine_path: str) -> None:
+    """Run a stream that parses each batch once and appends its rows and its bad payloads."""
+
+    def batch(landed: DataFrame, _: int) -> None:
+        parsed = parse(landed).dropDuplicates(["payload_id"]).persist()
+        # Without a fetch time there is still a day to look for copies in.
+        day = F.coalesce(F.to_date("fetched_at"), F.lit("1970-01-01").cast("date")).alias("fetched_on")
+        try:
+            append_new_payloads(rows(parsed).join(parsed.select("payload_id", day), "payload_id"), sink_path)
+            append_new_payloads(parsed.where(is_bad).select(
+                "payload_id", "run_id", about, F.col("status").alias("reason"), day), quarantine_path)
+        finally:
+            parsed.unpersist()
+
+    query = (payloads.writeStream.foreachBatch(batch).option("checkpointLocation", checkpoint_dir + "/payloads")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def stream_ingest_rates(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint_dir: str,
                         quarantine_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn every newly landed rate payload file into rate rows; returns the sink table.
 
-    Each usable payload gives one row per currency, each (payload, currency)
-    once even when delivered twice or across a restart.
+    Each usable payload gives one row per currency, once even when it is
+    delivered twice or across a restart.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    parsed = P.parse_rates(landed_stream(spark, landing_dir, RATE_PAYLOAD_DDL, max_files_per_trigger))
-    rows = P.rate_rows(parsed)
-    bad = parsed.where(F.col("status").isin(list(P.RATE_BAD_STATUSES))).dropDuplicates(["payload_id"]).select(
-        "payload_id", "run_id", "requested_date", F.col("status").alias("reason"))
-    _run([_sink(rows, sink_path, checkpoint_dir + "/rows"), _sink(bad, quarantine_path, checkpoint_dir + "/bad")])
-    return spark.read.schema(RATE_ROW_DDL).parquet(sink_path)
+    _ingest(landed_stream(spark, landing_dir, RATE_PAYLOAD_DDL, max_files_per_trigger), P.parse_rates, P.rate_rows,
+            F.col("status").isin(list(P.RATE_BAD_STATUSES)), "requested_date", sink_path, checkpoint_dir, quarantine_path)
+    return spark.read.schema(RATE_ROW_DDL).parquet(sink_path).drop("fetched_on")
 
 
 def stream_ingest_forecasts(spark: SparkSession, landing_dir: str, sink_path: str, checkpoint_dir: str,
                             quarantine_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Turn every newly landed forecast payload file into forecast rows; returns the sink table."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    parsed = P.parse_forecasts(landed_stream(spark, landing_dir, FORECAST_PAYLOAD_DDL, max_files_per_trigger))
-    rows = P.forecast_rows(parsed)
-    bad = parsed.where(F.col("status") != "ok").dropDuplicates(["payload_id"]).select(
-        "payload_id", "run_id", "request_city", F.col("status").alias("reason"))
-    _run([_sink(rows, sink_path, checkpoint_dir + "/rows"), _sink(bad, quarantine_path, checkpoint_dir + "/bad")])
-    return spark.read.schema(FORECAST_ROW_DDL).parquet(sink_path)
+    _ingest(landed_stream(spark, landing_dir, FORECAST_PAYLOAD_DDL, max_files_per_trigger), P.parse_forecasts, P.forecast_rows,
+            F.col("status") != "ok", "request_city", sink_path, checkpoint_dir, quarantine_path)
+    return spark.read.schema(FORECAST_ROW_DDL).parquet(sink_path).drop("fetched_on")
