@@ -135,6 +135,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = 10) -> DataFr
 
     A document that loses all its words is dropped: every line of it is kept elsewhere.
     """
-    whole = without_repeated_lines(documents, least_words)
-    kept = whole.where((F.col("n_removed") == 0) | F.col("kept").rlike(WORD))
-    return kept.select(*[(F.col("kept") if c == "text" else F.col("row").getField(c)).alias(c) for c in documents.columns])
+    # A list of one or no row instead of a filter, which would be evaluated before the lines and count every run's words again.
+    stays = (F.col("n_removed") == 0) | F.col("kept").rlike(WORD)
+    whole = without_repeated_lines(documents, least_words).select(F.explode(F.when(stays, F.array(F.struct("row", "kept")))).alias("it"))
+    return whole.select(*[(F.col("it.kept") if c == "text" else F.col("it.row").getField(c)).alias(c) for c in documents.columns])

@@ -48,15 +48,22 @@ def leaf_of(vectors: np.ndarray, tree: tuple[np.ndarray, np.ndarray]) -> np.ndar
     return node - len(normals)
 
 
-def nearest_leaves(query: np.ndarray, trees: list[tuple[np.ndarray, np.ndarray]], visits: int) -> list[int]:
-    """The ``visits`` most promising leaves over all trees, as tree * leaves + leaf."""
+def nearest_leaves(query: np.ndarray, trees: list[tuple[np.ndarray, np.ndarray]], visits: int, held: np.ndarray, least: int) -> list[int]:
+    """The ``visits`` most promising leaves over all trees, as tree * leaves + leaf.
+
+    ``held`` says how many vectors each leaf has; empty ones don't count. The search
+    goes on until one tree's leaves, which share no vector, have ``least`` vectors.
+    """
     aside = [normals @ query - offsets for normals, offsets in trees]
     size = len(aside[0])
-    queue, found = [(0.0, t, 1) for t in range(len(trees))], []
-    while queue and len(found) < visits:
+    queue, found, reached = [(0.0, t, 1) for t in range(len(trees))], [], [0] * len(trees)
+    while queue and (len(found) < visits or max(reached) < least):
         far, tree, node = heapq.heappop(queue)
         if node >= size:
-            found.append(tree * size + node - size)
+            leaf = tree * size + node - size
+            if held[leaf]:
+                found.append(leaf)
+                reached[tree] += held[leaf]
             continue
         side = aside[tree][node]
         heapq.heappush(queue, (far, tree, 2 * node + (side > 0)))
@@ -78,7 +85,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 8,
     no answer. Vectors that are null, zero, hold null or non-finite
     components, or differ in length from most others take no part. An id that is
     repeated with the same vector counts once. ``visits`` of the
-    ``trees * 2 ** depth`` leaves are read per query.
+    ``trees * 2 ** depth`` leaves are read per query, and more if they hold fewer than ``k`` others.
     """
     def usable(df: DataFrame) -> DataFrame:
         odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -97,7 +104,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 8,
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     entries = stored(vectors.distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1)
                      .groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "vectors")
-    share = min(1.0, sample / total)
+    share = min(1.0, sample / max(1, entries.count()))
     drawn = entries.where(F.pmod(F.xxhash64("embedding"), F.lit(1 << 20)) < int(share * (1 << 20))).select("embedding")
     drawn = _matrix(drawn.limit(2 * sample).toArrow()["embedding"])
     order = np.lexsort(drawn.T)
@@ -111,10 +118,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 8,
         return {"embedding": batch.column(0), "ids": batch.column(1), "leaves": lists(list(leaves), pa.int64())}
 
     def asked(batch: pa.RecordBatch) -> dict:
-        leaves = [np.array(nearest_leaves(x, forest.value, visits)) for x in _matrix(batch.column(1))]
+        leaves = [np.array(nearest_leaves(x, forest.value, visits, held, k + 1)) for x in _matrix(batch.column(1))]
         return {"query_id": batch.column(0), "embedding": batch.column(1), "leaves": lists(leaves, pa.int64())}
 
-    index = (map_batches(entries, placed, "embedding array<double>, ids array<bigint>, leaves array<bigint>")
+    leafed = stored(map_batches(entries, placed, "embedding array<double>, ids array<bigint>, leaves array<bigint>"), "leaves")
+    held = np.zeros(trees << depth, np.int64)
+    for leaf, n in leafed.select(F.explode("leaves").alias("leaf"), F.size("ids").alias("n")).groupBy("leaf").agg(F.sum("n")).collect():
+        held[leaf] = n  # one number for each leaf of the forest
+    index = (leafed
              .select("embedding", "ids", F.explode("leaves").alias("leaf"),
                      F.pmod(F.xxhash64("embedding"), F.lit(blocks)).alias("block")))
     probes = (map_batches(queries, asked, "query_id bigint, embedding array<double>, leaves array<bigint>")
@@ -128,7 +139,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, trees: int = 8,
             norms = (items ** 2).sum(1)
             for query, x in zip(left["query_id"].to_pylist(), _matrix(left["embedding"])):
                 rough = norms - 2 * (items @ x)
-                near = np.argpartition(rough, k + 8)[:k + 9] if len(rough) > k + 9 else np.arange(len(rough))
+                # All that may tie with the last one stay; the rough distances are off by rounding only.
+                last = np.partition(rough, k)[k] if len(rough) > k else np.inf
+                near = np.flatnonzero(rough <= last + 1e-9 * (norms.max() + x @ x))
                 exact = np.sqrt(((items[near] - x) ** 2).sum(1))
                 out += [(query, v, s) for s, v in sorted(
                     (s, v) for s, i in zip(exact.tolist(), near.tolist()) for v in ids[i] if v != query)[:k]]

@@ -22,6 +22,10 @@ from feedmart.llm.words import text_slices, word_hashes, word_spans
 
 #: Documents that a model learns from at most; a chain of some hundred weights needs no more.
 MAX_TRAINING_DOCUMENTS = 6000
+#: Lines of a text up to which it is learned from. Every text is scored.
+MOST_LINES = 5000
+#: Lines, padding included, that are scored in one step unless a single text has more.
+BLOCK = 1 << 18
 
 _KINDS = [np.isin(np.arange(256), np.frombuffer(chars, np.uint8)) for chars in (
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&<>@^~=+_\\{}[]", b"!?", b"|", b".,;:'\"()-/", b" \t\v\f\r")]
@@ -149,9 +153,12 @@ def score_texts(texts: pa.Array, chain: LineChain | None) -> np.ndarray:
     for per_row, sizes, features in line_features(texts):
         odds = chain.inputs(features, per_row) @ chain.weights
         starts, score = np.cumsum(per_row) - per_row, np.empty(len(per_row))
-        order = np.argsort(per_row, kind="stable")
-        for i in range(0, len(order), 256):
-            rows = order[i:i + 256]
+        order, i = np.argsort(per_row, kind="stable"), 0
+        while i < len(order):
+            # Texts are padded to the longest of their block, so a long one has few beside it.
+            places = per_row[order[i:i + 256]] * np.arange(1, len(order[i:i + 256]) + 1)
+            rows = order[i:i + max(1, int(np.searchsorted(places, BLOCK, "right")))]
+            i += len(rows)
             mine, held = _padded(odds, starts[rows], per_row[rows])
             weight, _ = _padded(sizes + 1.0, starts[rows], per_row[rows])
             good, _ = forward_backward(mine, per_row[rows], chain.steps)
@@ -163,8 +170,8 @@ def score_texts(texts: pa.Array, chain: LineChain | None) -> np.ndarray:
 def learn_quality(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_DOCUMENTS) -> LineChain | None:
     """Fit the chain to at most ``most`` documents of ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
-    Ids with contradicting or no marks are left out. The documents are those
-    with the smallest hash of their id. None without any marked document; every text then scores 1.
+    Ids with contradicting or no marks are left out, and so are texts of more than
+    ``MOST_LINES`` lines. The documents are those with the smallest hash of their id. None without any marked document; every text then scores 1.
     """
     marked = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
               .agg(F.min("quality").alias("mark"), F.max("quality").alias("most")).where("mark = most")
@@ -175,12 +182,12 @@ def learn_quality(documents: DataFrame, labels: DataFrame, most: int = MAX_TRAIN
         rows = []
         for per_row, _, features in line_features(batch.column(1)):
             ends = np.cumsum(per_row) * N_FEATURES
-            rows += np.split(features.ravel(), ends[:-1])
+            rows += [x if len(x) <= MOST_LINES * N_FEATURES else x[:0] for x in np.split(features.ravel(), ends[:-1])]
         return {"mark": batch.column(0).cast(pa.int32()), "features": lists(rows, pa.float32())}
 
     found = map_batches(chosen, measured, "mark int, features array<float>").toArrow()
     return fit_chain([(int(m), x.values.to_numpy().reshape(-1, N_FEATURES).astype(float))
-                      for m, x in zip(found["mark"].to_pylist(), found["features"])])
+                      for m, x in zip(found["mark"].to_pylist(), found["features"]) if len(x)])
 
 
 def quality_score(text: Column, chain: LineChain | None) -> Column:

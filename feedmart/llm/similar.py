@@ -17,6 +17,9 @@ sets, one is shared by both. Only those H + 1 segments are indexed.
   deletion apart. They form one segment, indexed with its one-deletion
   neighbourhood.
 
+* Two sets that share a key are told apart by 512 bits each, in which every
+  shingle flips one. No more bits differ than shingles do.
+
 Every candidate is then checked on the whole sets. Sets are compared by 64-bit
 fingerprints of their shingles.
 """
@@ -38,6 +41,12 @@ SMALL = 255
 _SLOTS = 1 << 20
 
 
+def sketch(unique: np.ndarray) -> np.ndarray:
+    """Eight 64-bit numbers whose bits say how many shingles fall on them, odd or even."""
+    odd = np.bincount((unique & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _slot(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(44)).astype(np.int64)
 
@@ -97,7 +106,12 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
     has none and links with nothing. Rows that repeat a doc_id are documents of
     their own. A row without a doc_id links with nothing and has no component.
     """
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return _grouped(documents, percent, words, lower).drop("text_id")
+
+
+def _grouped(documents: DataFrame, percent: int, words: int, lower: bool) -> DataFrame:
+    """``near_duplicates`` with a checksum of each row's text, ``text_id``."""
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
 
     def slots(batch: pa.RecordBatch):
         for row in hashed_rows(batch.column(1), lower):
@@ -114,22 +128,24 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
     def indexed(batch: pa.RecordBatch) -> dict:
         sets, names = sets_of(batch)
         found = [index_keys(x, costs.value, percent) for x in sets]
-        return {"doc_id": batch.column(0), "n_shingles": pa.array([len(x) for x in sets], pa.int64()), "node": names,
+        return {"doc_id": batch.column(0), "text_id": batch.column(2), "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
+                "node": names, "bits": lists([sketch(x) for x in sets], pa.int64()),
                 "keys": lists([x.view(np.int64) for x, _ in found], pa.int64()),
                 "places": lists([x for _, x in found], pa.int32())}
 
-    rows = stored(map_batches(documents, indexed, "doc_id bigint, n_shingles bigint, node bigint, keys array<bigint>, "
-                                                 "places array<int>"), "shingle-keys")
+    rows = stored(map_batches(documents, indexed, "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, bits array<bigint>, "
+                                                 "keys array<bigint>, places array<int>"), "shingle-keys")
     # Equal sets are one node, which its smallest doc_id stands for; short numbers keep the shuffles small.
-    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node")
+                   .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
                    .withColumn("a", F.monotonically_increasing_id()), "shingle-nodes")
-    keyed = (rows.join(nodes, ["node", "doc_id"])
+    keyed = (rows.drop("bits").join(nodes.drop("bits"), ["node", "doc_id"])
              .select("a", F.col("n_shingles").cast("int").alias("size"), F.explode(F.arrays_zip("keys", "places")).alias("at"))
              .select("a", "size", F.col("at.places").alias("place"), F.col("at.keys").alias("key")))
     hubs = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("a", "size", "place")).alias("hub"))
             .where("n > 1").drop("n"))
     shared = stored(keyed.join(hubs, "key").distinct(), "shingle-shared")
-    wanted = nodes.join(shared.select("a").distinct(), "a", "left_semi")
+    wanted = nodes.drop("bits").join(shared.select("a").distinct(), "a", "left_semi")
 
     def whole(batch: pa.RecordBatch) -> dict:
         sets, names = sets_of(batch)
@@ -161,9 +177,13 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
               .select("key", "a", "size", "place", F.coalesce("component", "a").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-    placed = stored(placed.join(open_keys, "key", "left_semi"), "shingle-open")
-    others = placed.toDF("key", "b", "size_b", "place_b", "other")
-    rest = (placed.join(others, "key").where("component <> other and a < b")
+    placed = stored(placed.join(open_keys, "key", "left_semi").join(nodes.select("a", *[
+        F.col("bits")[i].alias(f"bits{i}") for i in range(8)]), "a"), "shingle-open")
+    others = placed.toDF(*["b" if x == "a" else x if x == "key" else f"{x}_b" for x in placed.columns])
+    flipped = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(1, 8)),
+                  F.bit_count(F.col("bits0").bitwiseXOR(F.col("bits0_b"))))
+    rest = (placed.join(others, "key").where("component <> component_b and a < b")
+            .where(flipped * (100 + percent) <= (F.col("size") + F.col("size_b")) * (100 - percent))
             .where(possible(*[F.col(x) for x in ("size", "place", "size_b", "place_b")])).select("a", "b"))
     found = connected_components(near.unionByName(linked(rest)))
 
@@ -172,16 +192,18 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     names = grouped.join(smallest, "component").select("node", "component_id")
     linking = F.when(F.col("n_shingles") > 0, F.col("node"))
-    return (rows.select("doc_id", "n_shingles", linking.alias("node")).join(names, "node", "left")
-            .select("doc_id", "n_shingles",
+    return (rows.select("doc_id", "text_id", "n_shingles", linking.alias("node")).join(names, "node", "left")
+            .select("doc_id", "text_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
 def one_of_each_group(documents: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """``documents`` without near copies: of each group the smallest doc_id stays, once; columns unchanged.
+    """``documents`` without near copies: of each group the smallest doc_id stays; columns unchanged.
 
-    Rows without words or without a doc_id stay.
+    Rows without words or without a doc_id stay, and so do repeated rows of a
+    document that stays. Of two texts with one doc_id, only the one that is a near copy goes.
     """
-    found = near_duplicates(documents, percent, words)
-    copies = found.where("component_id <> doc_id").select(F.col("doc_id").cast("long").alias("copy_id")).distinct()
-    return documents.join(copies, F.col("doc_id").cast("long") == F.col("copy_id"), "left_anti")
+    copies = (_grouped(documents, percent, words, True).where("component_id <> doc_id")
+              .select(F.col("doc_id").alias("copy_id"), F.col("text_id").alias("copy_text")).distinct())
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("text_id"))
+    return rows.join(copies, (F.col("id") == F.col("copy_id")) & (F.col("text_id") == F.col("copy_text")), "left_anti").select("row.*")

@@ -77,9 +77,13 @@ def counted(df: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.ndarray
                 "start": pa.array([i for i, _ in parts], pa.int64()),
                 "counts": lists([x for _, x in parts], pa.int64())})
 
-    def add(group: pa.Table) -> pa.Table:
-        total = np.sum([x.values.to_numpy() for x in group["counts"]], axis=0)
-        return pa.table({"start": group["start"][:1], "counts": lists([total], pa.int64())})
+    def add(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # One block comes from every task, so they are added up as they arrive.
+        start, total = None, 0
+        for batch in group:
+            for start, counts in zip(batch.column(0), batch.column(1)):
+                total = total + counts.values.to_numpy()
+        yield pa.RecordBatch.from_pydict({"start": pa.array([start.as_py()], pa.int64()), "counts": lists([total], pa.int64())})
 
     ship_package(df.sparkSession)
     kind = "start bigint, counts array<bigint>"

@@ -112,8 +112,12 @@ def records_from(source, start: int, end: int) -> Iterator[bytes]:
         reader = zlib.decompressobj(31)
         try:
             parts = [reader.decompress(held)]
-            good = parts[0].startswith(b"WARC/")
             used = len(held)
+            # The first bytes may be cut off so early that they decode to nothing yet.
+            while len(parts[0]) < 5 and not reader.eof and (more := source.read(CHUNK)):
+                parts[0] += reader.decompress(more)
+                used += len(more)
+            good = parts[0].startswith(b"WARC/")
             while good and not reader.eof and (more := source.read(CHUNK)):
                 parts.append(reader.decompress(more))
                 used += len(more)

@@ -197,3 +197,10 @@ def test_transform_search_equals_a_full_one():
     distance = ((x[:, None] - c[None]) ** 2).sum(2)
     found, squares = clusters.nearest_centroids(x, c)
     assert (found == distance.argmin(1)).all() and (squares == distance.min(1)).all() and found[0] == 3
+
+
+def test_alignment_of_nothing(spark):
+    _, ranks, model = files()
+    none = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
+    rows = alignment.alignment_statistics(none, "file://" + ranks, "file://" + model).collect()
+    assert sorted(map(tuple, rows)) == [(i, 0, 0, 0, 0, 0, 0, "") for i in (1, 2)]
