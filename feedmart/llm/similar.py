@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
-from feedmart.llm.tables import counted, lists, map_batches, stored
+from feedmart.llm.tables import counted, free_shuffles, lists, map_batches, stored
 from feedmart.llm.words import _POWERS, hashed_rows, mix, shingles
 
 TINY = 8
@@ -111,6 +111,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80, words: int = 5, low
 
 def _grouped(documents: DataFrame, percent: int, words: int, lower: bool) -> DataFrame:
     """``near_duplicates`` with a checksum of each row's text, ``text_id``."""
+    free_shuffles(documents.sparkSession)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_id"))
 
     def slots(batch: pa.RecordBatch):
@@ -136,16 +137,16 @@ def _grouped(documents: DataFrame, percent: int, words: int, lower: bool) -> Dat
     rows = stored(map_batches(documents, indexed, "doc_id bigint, text_id bigint, n_shingles bigint, node bigint, bits array<bigint>, "
                                                  "keys array<bigint>, places array<int>"), "shingle-keys")
     # Equal sets are one node, which its smallest doc_id stands for; short numbers keep the shuffles small.
-    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node")
-                   .agg(F.min("doc_id").alias("doc_id"), F.first("bits").alias("bits"))
+    nodes = stored(rows.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                    .withColumn("a", F.monotonically_increasing_id()), "shingle-nodes")
-    keyed = (rows.drop("bits").join(nodes.drop("bits"), ["node", "doc_id"])
+    keyed = (rows.select("node", "doc_id", "n_shingles", "keys", "places").join(nodes, ["node", "doc_id"])
              .select("a", F.col("n_shingles").cast("int").alias("size"), F.explode(F.arrays_zip("keys", "places")).alias("at"))
              .select("a", "size", F.col("at.places").alias("place"), F.col("at.keys").alias("key")))
     hubs = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("a", "size", "place")).alias("hub"))
             .where("n > 1").drop("n"))
     shared = stored(keyed.join(hubs, "key").distinct(), "shingle-shared")
-    wanted = nodes.drop("bits").join(shared.select("a").distinct(), "a", "left_semi")
+    free_shuffles(documents.sparkSession)
+    wanted = nodes.join(shared.select("a").distinct(), "a", "left_semi")
 
     def whole(batch: pa.RecordBatch) -> dict:
         sets, names = sets_of(batch)
@@ -177,8 +178,10 @@ def _grouped(documents: DataFrame, percent: int, words: int, lower: bool) -> Dat
               .select("key", "a", "size", "place", F.coalesce("component", "a").alias("component")))
     open_keys = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("key"))
-    placed = stored(placed.join(open_keys, "key", "left_semi").join(nodes.select("a", *[
-        F.col("bits")[i].alias(f"bits{i}") for i in range(8)]), "a"), "shingle-open")
+    placed = stored(placed.join(open_keys, "key", "left_semi"), "shingle-open")
+    sketches = (rows.select("node", "doc_id", "bits").join(nodes.join(placed.select("a").distinct(), "a", "left_semi"), ["node", "doc_id"])
+                .dropDuplicates(["a"]).select("a", *[F.col("bits")[i].alias(f"bits{i}") for i in range(8)]))
+    placed = placed.join(sketches, "a")
     others = placed.toDF(*["b" if x == "a" else x if x == "key" else f"{x}_b" for x in placed.columns])
     flipped = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"bits{i}_b"))) for i in range(1, 8)),
                   F.bit_count(F.col("bits0").bitwiseXOR(F.col("bits0_b"))))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,6 +32,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark remove the shuffle files that no step needs any more.
+
+    It does so when the driver's memory is collected, which a driver with little to do puts off until disks are full.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], dict | Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``rows`` (a batch to a dict of columns, or to several such dicts in turn) to every Arrow batch."""
 
