@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.llm.ordering import running_total
-from feedmart.llm.tables import WORD, stored
+from feedmart.llm.tables import WORD, discard, stored
 
 #: A document is told apart by its id and its text; a row that repeats both is the same document.
 DOC = ["doc_id", "text_id"]
@@ -37,7 +37,9 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
                .agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "line")).alias("first")).where("n > 1"))
     ranks = running_total(classes, ["left", "right"], "n", "line-ranks").select(
         "left", "right", "first", F.col("before").alias("rank"))
-    return stored(suffixes.join(ranks, ["left", "right"]).select(*DOC, "line", "rank", "first"), "line-suffixes")
+    ranked = stored(suffixes.join(ranks, ["left", "right"]).select(*DOC, "line", "rank", "first"), "line-suffixes")
+    discard(ranks)
+    return ranked
 
 
 def repeated_runs(documents: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         half, last = 1 << (len(levels) - 1), levels[-1]
         following = last.select(*DOC, (F.col("line") - half).alias("line"), F.col("rank").alias("right"))
         levels.append(_ranked(last.select(*DOC, "line", F.col("rank").alias("left")).join(following, [*DOC, "line"])))
-    levels = levels[:-1] or levels
+    written, levels = levels, levels[:-1] or levels
 
     later = [x.where(F.col("first") < F.struct(*DOC, "line")).select(*DOC, "line", "first", F.lit(k).alias("level"))
              for k, x in enumerate(levels)]
@@ -76,9 +78,11 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
                         (F.col("length") + F.when(grows, 1 << k).otherwise(0)).alias("length")))
     before = Window.partitionBy(*DOC).orderBy("line")
     reach = F.col("line") + F.col("length")
-    return (runs.withColumn("reached", F.lag(reach).over(before))
-            .where(F.col("reached").isNull() | (F.col("reached") < reach))
-            .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")))
+    found = stored(runs.withColumn("reached", F.lag(reach).over(before))
+                   .where(F.col("reached").isNull() | (F.col("reached") < reach))
+                   .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")), "line-runs")
+    discard(*written)
+    return found
 
 
 def shortest_runs(documents: DataFrame, least_words: int) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
-from feedmart.llm.tables import counted, free_shuffles, lists, map_batches, stored
+from feedmart.llm.tables import counted, discard, free_shuffles, lists, map_batches, stored
 from feedmart.llm.words import _POWERS, hashed_rows, mix, shingles
 
 TINY = 8
@@ -145,6 +145,9 @@ def _grouped(documents: DataFrame, percent: int, words: int, lower: bool) -> Dat
     hubs = (keyed.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("a", "size", "place")).alias("hub"))
             .where("n > 1").drop("n"))
     shared = stored(keyed.join(hubs, "key").distinct(), "shingle-shared")
+    # The keys have done their work; they are most of what has been written.
+    keys, rows = rows, stored(rows.drop("keys", "places"), "shingle-rows")
+    discard(keys)
     free_shuffles(documents.sparkSession)
     wanted = nodes.join(shared.select("a").distinct(), "a", "left_semi")
 

@@ -28,10 +28,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    _STORED.add(path.rpartition("/")[2])
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Names of the folders that this process has written.
+_STORED: set[str] = set()
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete what ``stored`` has written for these tables, once a later written table has replaced them."""
+    for table in tables:
+        spark = table.sparkSession
+        for folder in {x.rpartition("/")[0] for x in table.inputFiles()}:
+            if folder.rpartition("/")[2] in _STORED:
+                place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+                place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 def free_shuffles(spark: SparkSession) -> None:
     """Have Spark remove the shuffle files that no step needs any more.
 
