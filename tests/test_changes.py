@@ -14,7 +14,7 @@ from feedmart.plans import loads, mart
 from feedmart.plans.landing import resume_load_report
 from feedmart.session import fresh_path
 from feedmart.streaming.ingest import stream_ingest_rates
-from test_mart import ORDERS, ORDERS_DDL, dims, ts
+from test_mart import ORDERS, ORDERS_DDL, dims
 from test_payloads import GOOD, rate_frame
 
 
