@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.functions.flags import forecast_query
@@ -15,13 +15,16 @@ from feedmart.functions.time import days_before
 CURRENCIES = ("USD", "RUB", "EUR")
 
 
+def rate_query(day: Column, currencies: Sequence[str] = CURRENCIES) -> Column:
+    """The rate service's query string for one day."""
+    text = day.cast("string")
+    return F.concat(F.lit(f"currencies={','.join(currencies)}&start_date="), text, F.lit("&end_date="), text)
+
+
 def rate_requests(spark: SparkSession, as_of: dt.date, days: int = 31, currencies: Sequence[str] = CURRENCIES) -> DataFrame:
     """One request per day of the ``days`` days ending on ``as_of`` (as_of included)."""
     day = F.explode(F.sequence(days_before(F.lit(as_of), days - 1), F.lit(as_of))).alias("requested_date")
-    text = F.col("requested_date").cast("string")
-    return spark.range(1).select(day).select(
-        "requested_date",
-        F.concat(F.lit(f"currencies={','.join(currencies)}&start_date="), text, F.lit("&end_date="), text).alias("query"))
+    return spark.range(1).select(day).select("requested_date", rate_query(F.col("requested_date"), currencies).alias("query"))
 
 
 def forecast_requests_for(cities: DataFrame, days: int = 2) -> DataFrame:
