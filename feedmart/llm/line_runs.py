@@ -2,15 +2,13 @@
 
 Every document is a sequence of line ids. Prefix doubling ranks the suffixes of
 all documents by their first 1, 2, 4, ... lines; each turn joins the ranks of
-neighbouring halves and numbers the distinct pairs. Suffixes of one rank form an
-interval with a common prefix. The widest interval in which a suffix has an
-earlier member gives the copy to compare with, and the ranks of the halves give
-the length of their common prefix. Suffixes that are unique drop out, so
-turns get smaller and end with the longest repeat.
-
-The copy in the widest interval need not be the one that agrees longest. So the
-shortest runs with enough words are also compared by themselves: those that
-begin and those that end at each line. Together they cover every repeated run.
+neighbouring halves and numbers the distinct pairs. Suffixes that are unique drop
+out, so turns get smaller and end with the longest repeat.
+
+Suffixes of one rank form an interval with a common prefix. From the widest
+intervals down, each is divided by the ranks of the lines that follow its prefix:
+8 common lines, then 8 + 4, 8 + 4 + 2 and so on. So every suffix ends up with
+the length of the longest prefix that any earlier one shares, whichever that is.
 """
 
 from __future__ import annotations
@@ -42,6 +40,26 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
     return ranked
 
 
+def _grown(classes: DataFrame, level: DataFrame, half: int) -> DataFrame:
+    """Divide classes of suffixes that agree on ``length`` lines by the ``half`` lines that follow.
+
+    Suffixes that agree on these too form a class of their own. The first of them
+    also stays behind: it stands for all of them where others agree on fewer lines.
+    """
+    place = F.struct(*DOC, "line")
+    following = level.select(*DOC, F.col("line").alias("next"), "rank")
+    ranked = classes.withColumn("next", F.col("line") + F.col("length")).join(following, [*DOC, "next"], "left").drop("next", "later")
+    parts = (ranked.where("rank is not null").groupBy("class", "rank")
+             .agg(F.count("*").alias("n"), F.min(place).alias("earliest")).where("n > 1").drop("n"))
+    later = F.col("earliest") < place
+    stays = F.struct("length", "class", F.lit(False).alias("later"))
+    grows = F.struct((F.col("length") + half).alias("length"), F.xxhash64("class", "rank", F.lit(half)).alias("class"), later.alias("later"))
+    return (ranked.join(parts, ["class", "rank"], "left")
+            .select(*DOC, "line", F.explode(F.when(F.col("earliest").isNull(), F.array(stays)).when(later, F.array(grows))
+                                            .otherwise(F.array(stays, grows))).alias("it"))
+            .select(*DOC, "line", "it.*"))
+
+
 def repeated_runs(documents: DataFrame) -> DataFrame:
     """Runs of lines that an earlier document, or an earlier part of the same one, has too.
 
@@ -59,57 +77,33 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
         half, last = 1 << (len(levels) - 1), levels[-1]
         following = last.select(*DOC, (F.col("line") - half).alias("line"), F.col("rank").alias("right"))
         levels.append(_ranked(last.select(*DOC, "line", F.col("rank").alias("left")).join(following, [*DOC, "line"])))
-    written, levels = levels, levels[:-1] or levels
-
-    later = [x.where(F.col("first") < F.struct(*DOC, "line")).select(*DOC, "line", "first", F.lit(k).alias("level"))
-             for k, x in enumerate(levels)]
-    runs = (reduce(DataFrame.unionByName, later).groupBy(*DOC, "line")
-            .agg(F.max(F.struct("level", "first")).alias("widest"))
-            .select(*DOC, "line", "widest.first", "widest.level", F.expr("shiftleft(1, widest.level)").alias("length")))
-    for k in range(len(levels) - 2, -1, -1):
-        ranks = levels[k].select(F.struct(*DOC, "line").alias("at"), "rank")
-        mine, theirs = ranks.toDF("my_place", "my_rank"), ranks.toDF("their_place", "their_rank")
-        grows = (F.col("level") > k) & (F.col("my_rank") == F.col("their_rank"))
-        runs = (runs.withColumn("my_place", F.struct(*DOC, (F.col("line") + F.col("length")).alias("line")))
-                .withColumn("their_place", F.struct(*[F.col(f"first.{x}").alias(x) for x in DOC],
-                                                    (F.col("first.line") + F.col("length")).alias("line")))
-                .join(mine, "my_place", "left").join(theirs, "their_place", "left")
-                .select(*DOC, "line", "first", "level",
-                        (F.col("length") + F.when(grows, 1 << k).otherwise(0)).alias("length")))
+    top = len(levels) - 1
+    place = F.struct(*DOC, "line")
+    # Copies found per level: the run's place, its length, and the class of all suffixes that begin with the same lines.
+    open_classes, found = None, []
+    for k in range(top - 1, -1, -1):
+        half, level = 1 << k, levels[k]
+        # Suffixes with an earlier copy of twice the lines are past this level already.
+        past = levels[k + 1].where(F.col("first") < place).select(*DOC, "line")
+        here = level.join(past, [*DOC, "line"], "left_anti")
+        short = here.where(F.col("first") < place).select("rank").distinct()
+        entered = here.join(short, "rank").select(
+            *DOC, "line", F.lit(half).alias("length"), F.xxhash64(F.lit(k), "rank").alias("class"), (F.col("first") < place).alias("later"))
+        if open_classes is not None:
+            entered = entered.unionByName(_grown(open_classes, level, half))
+        open_classes = stored(entered, "line-classes")
+        found.append(open_classes)
+    if not found:
+        found = [levels[0].select(*DOC, "line", F.lit(1).alias("length"), F.lit(False).alias("later"))]
+    runs = reduce(DataFrame.unionByName, [x.where("later").select(*DOC, "line", "length") for x in found]).groupBy(*DOC, "line").agg(
+        F.max("length").alias("length"))
     before = Window.partitionBy(*DOC).orderBy("line")
     reach = F.col("line") + F.col("length")
-    found = stored(runs.withColumn("reached", F.lag(reach).over(before))
+    maximal = stored(runs.withColumn("reached", F.lag(reach).over(before))
                    .where(F.col("reached").isNull() | (F.col("reached") < reach))
                    .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")), "line-runs")
-    discard(*written)
-    return found
-
-
-def shortest_runs(documents: DataFrame, least_words: int) -> DataFrame:
-    """Repeated runs of two or more lines that have ``least_words`` words, but not without their first or last line.
-
-    Like ``repeated_runs``. Blank lines count only by their number, and no run begins or ends with one.
-    """
-    order = Window.partitionBy(*DOC).orderBy("line")
-    lines = (documents.where("doc_id is not null and text is not null")
-             .select(F.col("doc_id").cast("long").alias("doc_id"), _text_id().alias("text_id"), "text").dropDuplicates(DOC)
-             .select(*DOC, F.posexplode(F.split("text", "\n")).alias("line", "words"))
-             .select(*DOC, "line", F.xxhash64("words").alias("name"), F.regexp_count("words", F.lit(WORD)).alias("n")).where("n > 0")
-             .withColumn("after", F.sum("n").over(order)).withColumn("before", F.col("after") - F.col("n")))
-    # Each line has a word, so no such run has more than ``least_words`` lines with words.
-    near = F.collect_list(F.struct("line", "name", "before", "after"))
-    ahead = F.filter(near.over(order.rowsBetween(0, least_words - 1)), lambda x: x["before"] - F.col("before") < least_words)
-    behind = F.filter(near.over(order.rowsBetween(1 - least_words, 0)), lambda x: F.col("after") - x["after"] < least_words)
-    first, last = F.col("run")[0], F.element_at("run", -1)
-    runs = (lines.select(*DOC, ahead.alias("ahead"), behind.alias("behind"))
-            .select(*DOC, F.explode(F.array_distinct(F.array("ahead", "behind"))).alias("run"))
-            .where((F.size("run") > 1) & (last["after"] - first["before"] >= least_words))
-            .select(*DOC, first["line"].alias("line"), (last["line"] - first["line"] + 1).alias("length"),
-                    F.xxhash64(F.transform("run", lambda x: F.struct(x["name"], x["line"] - first["line"]))).alias("key")).distinct())
-    copies = (runs.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct(*DOC, "line")).alias("first"))
-              .where("n > 1").drop("n"))
-    return (runs.join(copies, "key").where(F.col("first") < F.struct(*DOC, "line"))
-            .groupBy(*DOC).agg(F.collect_list(F.struct("line", "length")).alias("runs")))
+    discard(*levels, *(found if top else []))
+    return maximal
 
 
 def without_repeated_lines(documents: DataFrame, least_words: int = 10) -> DataFrame:
@@ -118,8 +112,7 @@ def without_repeated_lines(documents: DataFrame, least_words: int = 10) -> DataF
     Later copies of runs with at least ``least_words`` words are deleted; the
     first copy stays. Null and empty texts, and rows without a doc_id, stay as they are.
     """
-    runs = (repeated_runs(documents).unionByName(shortest_runs(documents, least_words)).groupBy(*DOC)
-            .agg(F.flatten(F.collect_list("runs")).alias("runs")).toDF("of_doc", "of_text", "runs"))
+    runs = repeated_runs(documents).toDF("of_doc", "of_text", "runs")
     lines = F.split("row.text", "\n")
     heavy = F.filter("runs", lambda run: F.regexp_count(F.array_join(F.slice(
         lines, run["line"] + 1, run["length"]), "\n"), F.lit(WORD)) >= least_words)

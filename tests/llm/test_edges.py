@@ -72,3 +72,26 @@ def test_no_filter_counts_the_words_of_runs(spark):
     plan = line_runs.remove_repeated_lines(table)._jdf.queryExecution().optimizedPlan().toString()
     assert "slice(" in plan and not [x for x in plan.split("\n") if "Filter" in x and "slice(" in x]
     assert line_runs.remove_repeated_lines(table).where(F.col("doc_id") == 1).count() == 1
+
+
+def test_repeated_runs_equal_a_comparison_of_all_lines(spark):
+    random = np.random.default_rng(4)
+    texts = {i: [" ".join("abc"[x] * (x + 1)) for x in random.integers(0, 3, random.integers(1, 30))] for i in range(12)}
+    texts[12] = texts[3] + texts[5] + texts[3]
+    kept, earlier = {}, []
+    for i, lines in texts.items():
+        gone = set()
+        for at in range(len(lines)):
+            longest = 0
+            for other, start in earlier:
+                n = 0
+                while at + n < len(lines) and start + n < len(texts[other]) and lines[at + n] == texts[other][start + n]:
+                    n += 1
+                longest = max(longest, n)
+            if len(" ".join(lines[at:at + longest]).split()) >= 10:
+                gone |= set(range(at, at + longest))
+            earlier.append((i, at))
+        kept[i] = "\n".join(x for n, x in enumerate(lines) if n not in gone)
+    rows = [(i, "\n".join(x)) for i, x in texts.items()]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.row.doc_id: r.kept for r in line_runs.without_repeated_lines(table).collect()} == kept != dict(rows)
