@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,14 +22,22 @@ from feedmart.sinks.appends import append_rows
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
 
+#: Orders of a date that one task sums and writes to one file.
+PART_ORDERS = 1_000_000
+
+
 def _dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
-def order_dates(orders: DataFrame, first: dt.date, last: dt.date) -> set[dt.date]:
-    """Dates in ``first..last`` holding at least one order (a scan of ``buy_time`` only)."""
-    rows = filter_days(orders.select("buy_time"), first, last).select(buy_date().alias("d")).distinct().collect()
-    return {r["d"] for r in rows}
+def order_dates(orders: DataFrame) -> dict[dt.date, int]:
+    """Dates holding at least one order, with their number of orders (a scan of ``buy_time`` only)."""
+    return dict(map(tuple, orders.where("buy_time is not null").groupBy(buy_date()).count().collect()))
+
+
+def date_parts(orders_of: Iterable[int]) -> int:
+    """In how many parts to write each date, from their numbers of orders."""
+    return max(1, -(-max(orders_of, default=0) // PART_ORDERS))
 
 
 def read_mart(spark: SparkSession, path: str, first: dt.date | None = None, last: dt.date | None = None) -> DataFrame:
@@ -47,8 +55,8 @@ def backfill(spark: SparkSession, orders: DataFrame, cities: DataFrame, products
     Equal to running the daily rebuild once per date: dates with orders are
     replaced, dates without orders are cleared, other dates stay as they were.
     """
-    mart = orders_mart(orders, cities, products, customers, first, last)
-    with_orders = order_dates(orders, first, last)
+    with_orders = order_dates(filter_days(orders, first, last))
+    mart = orders_mart(orders, cities, products, customers, first, last, date_parts(with_orders.values()))
     emptied = [d for d in _dates_between(first, last) if d not in with_orders]
     replace_partitions(spark, mart, path, MART_DDL, "buy_date", emptied)
     return read_mart(spark, path, first, last)
@@ -63,7 +71,8 @@ def rebuild_day(spark: SparkSession, orders: DataFrame, cities: DataFrame, produ
 def full_rebuild(spark: SparkSession, orders: DataFrame, cities: DataFrame, products: DataFrame,
                  customers: DataFrame, path: str) -> DataFrame:
     """Build dm_orders from scratch for every date with orders, replacing the whole table."""
-    overwrite_table(orders_mart(orders, cities, products, customers), path, "buy_date")
+    parts = date_parts(order_dates(orders).values())
+    overwrite_table(orders_mart(orders, cities, products, customers, parts=parts), path, "buy_date")
     return read_mart(spark, path)
 
 
@@ -118,7 +127,8 @@ def refresh(spark: SparkSession, orders: DataFrame, cities: DataFrame, products:
     if changed or emptied:
         days = changed or emptied
         late = filter_days(orders, days[0], days[-1]).where(buy_date().isin(days))
-        replace_partitions(spark, orders_mart(late, cities, products, customers), path, MART_DDL, "buy_date", emptied)
+        parts = date_parts(order_dates(late).values())
+        replace_partitions(spark, orders_mart(late, cities, products, customers, parts=parts), path, MART_DDL, "buy_date", emptied)
         rows = [(version + 1, day, now.get(day)) for day in [*changed, *emptied]]
         append_rows(spark.createDataFrame(rows, "version bigint, buy_date date, mark string").coalesce(1), marks_path)
     return sorted([*changed, *emptied])

@@ -4,6 +4,9 @@ A day is the unit of replacement: rebuilding it removes its old rows, writes
 the new ones, and leaves other days untouched, so a rerun changes nothing.
 Dates that end up with no rows must be emptied explicitly, because a dynamic
 partition overwrite never touches partitions absent from the new data.
+
+Every task writes a file for each date that it holds, so callers bring a
+date's rows together in few tasks first.
 """
 
 from __future__ import annotations
@@ -21,16 +24,6 @@ def _table_name(path: str) -> str:
     return "feedmart_" + hashlib.sha1(path.encode("utf-8")).hexdigest()[:16]
 
 
-def balanced(rows: DataFrame, partition_col: str) -> DataFrame:
-    """Rows clustered by the table's partition column before a partitioned write.
-
-    The rebalance hint lets adaptive execution merge small shuffle partitions
-    and split a heavy date, so each date gets a few well-sized files rather
-    than one file per task and date.
-    """
-    return rows.hint("rebalance", partition_col)
-
-
 def ensure_partitioned_table(spark: SparkSession, path: str, ddl: str, partition_col: str) -> str:
     """Register the Parquet folder at ``path`` as a catalog table partitioned by ``partition_col``.
 
@@ -57,7 +50,7 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, ddl: str
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        balanced(rows.select(*columns), partition_col).write.insertInto(name, overwrite=True)
+        rows.select(*columns).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     emptied = sorted(set(emptied))
@@ -81,5 +74,4 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, ddl: str
 
 def overwrite_table(rows: DataFrame, path: str, partition_col: str) -> None:
     """Replace the whole table at ``path`` with ``rows``, partitioned by ``partition_col``."""
-    (balanced(rows, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(partition_col).parquet(path))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)

@@ -218,3 +218,27 @@ def test_day_filter_reaches_the_parquet_scan(spark, sf001):
     scan = [line for line in plan.splitlines() if "f_orders.parquet" in line][0]
     assert "GreaterThanOrEqual(buy_time," in scan and "LessThan(buy_time," in scan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("sent_whole", [10, 0])
+def test_rows_to_write_are_the_mart(spark, dims, monkeypatch, sent_whole):
+    from feedmart.operators import mart as operators
+
+    monkeypatch.setattr(operators, "SENT_WHOLE", sent_whole)
+    monkeypatch.setattr(mart, "PART_ORDERS", 2)
+    orders = spark.createDataFrame(ORDERS, ORDERS_DDL)
+    got = mart.full_rebuild(spark, orders, *dims, fresh_path(spark, "dm")).collect()
+    assert {tuple(r) for r in got} == EXPECTED_D1 | {(D2, "Lisbon", "tea", "Ana", "Tokyo", "ACC-1", 7, Decimal("70.00"))}
+    assert len(got) == 4
+
+
+def test_full_rebuild_moves_rows_by_customer_and_by_date_only(spark, sf001, monkeypatch):
+    from feedmart import jobs
+
+    written = []
+    monkeypatch.setattr(mart, "overwrite_table", lambda rows, *_: written.append(rows))
+    monkeypatch.setattr(mart, "read_mart", lambda *_: None)
+    mart.full_rebuild(spark, *jobs._mart_inputs(spark, sf001), "")
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    # Order lines and customers meet, then each date's rows do.
+    assert plan.count("Exchange hashpartitioning") == 3
