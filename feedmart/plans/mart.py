@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedmart.functions.time import cast_date
 from feedmart.operators.mart import MART_COLUMNS, MART_DDL, MART_GROUP_KEYS, buy_date, filter_days, orders_mart, pre_aggregate
 from feedmart.plans.loads import read_stored
+from feedmart.session import fresh_path
 from feedmart.sinks.appends import append_rows
 from feedmart.sinks.partitioned import overwrite_table, replace_partitions
 
@@ -77,58 +78,76 @@ def full_rebuild(spark: SparkSession, orders: DataFrame, cities: DataFrame, prod
 
 
 def _mark(*columns: str) -> Column:
-    """A checksum of columns that tells NULLs from values and from each other."""
-    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))])
+    """A checksum of columns that tells NULLs from values and from each other; sums of it don't overflow."""
+    return F.xxhash64(*[x for c in columns for x in (F.col(c).isNull(), F.col(c))]).cast("decimal(20,0)")
 
 
-def _marks(rows: DataFrame, key: str, mark: Column) -> DataFrame:
-    """Per ``key``, one checksum of all its rows, whatever their order: ``of_<key>, <key>_mark``."""
-    return (rows.withColumn("mark", mark.cast("decimal(20,0)")).groupBy(F.col(key).alias(f"of_{key}"))
-            .agg(F.sum("mark").alias("marks"), F.count("*").alias("rows"))
-            .select(f"of_{key}", F.xxhash64("marks", "rows").alias(f"{key}_mark")))
+def date_marks(orders: DataFrame) -> DataFrame:
+    """``buy_date, mark, lines``: a checksum of each date's orders, whatever their order, and their number."""
+    return orders.where("buy_time is not null").groupBy(buy_date().alias("buy_date")).agg(
+        F.sum(_mark("city_id", "product_id", "customer_id", "amount", "costs")).cast("string").alias("mark"), F.count("*").alias("lines"))
 
 
-def date_marks(orders: DataFrame, cities: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """``buy_date, mark``: a checksum of each date's orders and of the dimension rows that they join.
+def dimension_marks(cities: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``key, id, mark``: a checksum of all that an order joins by an id in its column ``key``, whatever the order of rows."""
+    def marks(rows: DataFrame, *columns: str) -> DataFrame:
+        return (rows.where("id is not null").groupBy("id").agg(F.sum(_mark(*columns)).alias("marks"), F.count("*").alias("rows"))
+                .select("id", F.xxhash64("marks", "rows").alias("mark")))
+
+    of_city = marks(cities, "city_name")
+    at_home = customers.join(of_city.toDF("home", "home_mark"), F.col("city_id") == F.col("home"), "left")
+    found = {"city_id": of_city, "product_id": marks(products, "product_name"),
+             "customer_id": marks(at_home, "customer_name", "bank_account", "home_mark")}
+    city, product, customer = (x.select(F.lit(key).alias("key"), "id", "mark") for key, x in found.items())
+    return city.unionByName(product).unionByName(customer)
 
-    It doesn't depend on the order of rows, and only numbers are joined.
-    """
-    of_city = _marks(cities.select("id", "city_name"), "id", _mark("city_name")).toDF("home", "home_mark")
-    of_customer = customers.join(of_city, F.col("city_id") == F.col("home"), "left").select(
-        F.col("id").alias("customer_id"), _mark("customer_name", "bank_account", "home_mark").alias("own"))
-    facts = pre_aggregate(orders.select("buy_time", "city_id", "product_id", "customer_id", "amount", "costs"))
-    for key, marks in (("city_id", _marks(cities.select(F.col("id").alias("city_id"), "city_name"), "city_id", _mark("city_name"))),
-                       ("product_id", _marks(products.select(F.col("id").alias("product_id"), "product_name"), "product_id",
-                                             _mark("product_name"))),
-                       ("customer_id", _marks(of_customer, "customer_id", F.col("own")))):
-        facts = facts.join(marks, F.col(key) == F.col(f"of_{key}"), "left")
-    whole = _mark("amount_sum", "costs_sum", "lines", "city_id_mark", "product_id_mark", "customer_id_mark").cast("decimal(20,0)")
-    return facts.groupBy("buy_date").agg(F.sum(whole).cast("string").alias("mark"))
+
+def changed_ids(now: DataFrame, stored: DataFrame | None, version: int) -> DataFrame:
+    """``version, key, id, mark`` of the ids whose mark isn't the last ``stored`` one; NULL for ids that are gone."""
+    if stored is not None:
+        last = stored.groupBy("key", "id").agg(F.max(F.struct("version", "mark"))["mark"].alias("last"))
+        now = now.join(last, ["key", "id"], "full").where(~F.col("mark").eqNullSafe(F.col("last")))
+    return now.select(F.lit(version).cast("bigint").alias("version"), "key", "id", "mark")
 
 
 def refresh(spark: SparkSession, orders: DataFrame, cities: DataFrame, products: DataFrame, customers: DataFrame,
             path: str) -> list[dt.date]:
     """Rebuild just the dates of dm_orders whose inputs have changed since the last refresh; returns those dates.
 
-    The checksums of each date's inputs are kept beside the table, in
-    ``_marks``. They are written after the dates, so a refresh that was stopped
-    is done again, with the same result. The first refresh builds every date;
-    dates that have lost all orders are cleared.
+    Checksums of each date's orders and of each dimension id are kept beside
+    the table, in ``_marks`` and ``_id_marks``. Orders are only searched for
+    ids that have changed. The checksums are written after the dates, so a
+    refresh that was stopped is done again, with the same result. The first
+    refresh builds every date; dates that have lost all orders are cleared.
     """
-    marks_path = f"{path}/_marks"
-    now = dict(map(tuple, date_marks(orders, cities, products, customers).collect()))  # one row per calendar date
+    marks_path, ids_path = f"{path}/_marks", f"{path}/_id_marks"
+    found = date_marks(orders).collect()  # one row per calendar date
+    now = {r.buy_date: r.mark for r in found}
     stored = read_stored(spark, marks_path, "version BIGINT, buy_date DATE, mark STRING")
     known, version = {}, 0
     if stored is not None:
         last = stored.groupBy("buy_date").agg(F.max(F.struct("version", "mark")).alias("last")).collect()
         known, version = {r.buy_date: r.last.mark for r in last}, max([0, *(r.last.version for r in last)])
-    changed = sorted(day for day, mark in now.items() if known.get(day) != mark)
+    # Kept as they are now: names that change while dates are rebuilt are found by the next refresh.
+    ids_ddl, now_path = "version BIGINT, key STRING, id BIGINT, mark BIGINT", fresh_path(spark, "changed-ids")
+    changed_ids(dimension_marks(cities, products, customers), read_stored(spark, ids_path, ids_ddl), version + 1).write.parquet(now_path)
+    ids = spark.read.schema(ids_ddl).parquet(now_path)
+    renamed = [r.key for r in ids.select("key").distinct().collect()]
+    touched = {day for day, mark in now.items() if known.get(day) != mark}
+    for key in renamed if len(touched) < len(now) else []:
+        of_key = ids.where(F.col("key") == key).select(F.col("id").alias(key))
+        dates = orders.where("buy_time is not null").select(key, buy_date().alias("buy_date")).join(of_key, key, "left_semi")
+        touched |= {r.buy_date for r in dates.select("buy_date").distinct().collect()}
+    changed = sorted(touched)
     emptied = sorted(day for day, mark in known.items() if mark is not None and day not in now)
     if changed or emptied:
         days = changed or emptied
         late = filter_days(orders, days[0], days[-1]).where(buy_date().isin(days))
-        parts = date_parts(order_dates(late).values())
+        parts = date_parts(r.lines for r in found if r.buy_date in touched)
         replace_partitions(spark, orders_mart(late, cities, products, customers, parts=parts), path, MART_DDL, "buy_date", emptied)
+    if renamed:
+        append_rows(ids, ids_path)
+    if changed or emptied:
         rows = [(version + 1, day, now.get(day)) for day in [*changed, *emptied]]
         append_rows(spark.createDataFrame(rows, "version bigint, buy_date date, mark string").coalesce(1), marks_path)
     return sorted([*changed, *emptied])

@@ -52,6 +52,22 @@ def test_refresh_rebuilds_touched_dates_only(spark, dims):
     assert [(r.buy_date, r.refreshed, r.mart_rows) for r in report] == [(days[0], True, 3)]
 
 
+def test_refresh_finds_new_and_lost_ids(spark, dims):
+    cities, products, customers = dims
+    orders, path = spark.createDataFrame(ORDERS, ORDERS_DDL), fresh_path(spark, "dm")
+    days = [dt.date(2024, 10, 2), dt.date(2024, 10, 3)]
+    more = products.unionByName(spark.createDataFrame([(99, "salt"), (98, "not sold")], products.schema))
+    for now, want in ((products, days), (more, days[:1]), (more.where("id <> 98"), []),
+                      (products.unionByName(products), days)):
+        assert mart.refresh(spark, orders, cities, now, customers, path) == want
+        assert normalize(mart.read_mart(spark, path).collect()) == normalize(mart.orders_mart(orders, cities, now, customers).collect())
+
+
+def test_marks_of_dates_need_no_join(spark):
+    marks = mart.date_marks(spark.createDataFrame(ORDERS, ORDERS_DDL))
+    assert "Join" not in marks._jdf.queryExecution().optimizedPlan().toString() and marks.count() == 2
+
+
 def test_a_stopped_refresh_is_done_again(spark, dims, monkeypatch):
     orders, path = spark.createDataFrame(ORDERS, ORDERS_DDL), fresh_path(spark, "dm")
     with monkeypatch.context() as stopped:
