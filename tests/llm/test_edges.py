@@ -67,6 +67,31 @@ def test_long_near_copies_link_and_other_texts_of_an_id_stay(spark):
     assert sorted((r.doc_id, r.text == other) for r in left.collect()) == [(1, False), (1, False), (2, True), (3, False)]
 
 
+def test_sketches_tell_large_sets_apart():
+    random = np.random.default_rng(5)
+    shared, a, b = (random.integers(0, 2**63, n).astype(np.uint64) for n in (1200, 800, 800))
+    bits = np.bitwise_count((similar.sketch(np.append(shared, a)) ^ similar.sketch(np.append(shared, b))).view(np.uint64)).sum()
+    assert bits * 180 > 4000 * 20
+
+
+def test_a_group_of_near_copies_equals_all_pairs(spark):
+    random = np.random.default_rng(8)
+    base, rows = [f"w{x}" for x in random.integers(0, 10**6, 150)], []
+    for i in range(120):
+        text = list(base)
+        for at in random.integers(0, 150, random.integers(1, 7)):
+            text[at] = f"new{i}_{at}"
+        rows.append((i, text))
+    sets, group = [{tuple(x[k:k + 5]) for k in range(146)} for _, x in rows], list(range(120))
+    links = [(i, j) for i in range(120) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    for _ in rows:
+        for i, j in links:
+            group[i] = group[j] = min(group[i], group[j])
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in rows], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar.near_duplicates(table).collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 120
+
+
 def test_no_filter_counts_the_words_of_runs(spark):
     table = spark.createDataFrame([(1, "a b\nc"), (2, "a b\nc")], "doc_id long, text string")
     plan = line_runs.remove_repeated_lines(table)._jdf.queryExecution().optimizedPlan().toString()
